@@ -1,0 +1,74 @@
+"""Synthetic ledger jobs sized from the raw customer feed of a ledger folder.
+
+The number of customers generated equals the number of distinct customer ids
+in ``raw_customer``, so the generated ledger grows with the real one.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerlake import schemas
+from ledgerlake.jobs.inputs import raw
+from ledgerlake.plans import generate
+from ledgerlake.session import new_work_dir
+from ledgerlake.sources.readers import read_raw_csv
+from ledgerlake.sources.sinks import write_named_feed_files
+
+DEFAULT_SEED = 42
+
+
+def customer_count(spark: SparkSession, source_dir: str) -> int:
+    """Distinct customer ids of the raw customer feed (one aggregate, one number to the driver)."""
+    return raw(spark, source_dir, "raw_customer", False).agg(F.count_distinct("customer_id")).first()[0]
+
+
+def generate_customers(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Generated customers, as many as the raw feed has distinct ids."""
+    return generate.customers(spark, customer_count(spark, source_dir), seed)
+
+
+def generate_accounts(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """One or two generated accounts per generated customer."""
+    return generate.accounts(generate_customers(spark, source_dir, seed), seed)
+
+
+def generate_transactions(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """22 to 29 generated postings per generated account."""
+    return generate.transactions(generate_accounts(spark, source_dir, seed), seed)
+
+
+# Columns of each raw feed file, in file order, and the money columns among them.
+FEED_LAYOUT = {
+    "customer": (schemas.RAW_CUSTOMER, ()),
+    "account": (schemas.RAW_ACCOUNT, ("acct_balance",)),
+    "transactions": (schemas.RAW_TRANSACTIONS, ("tran_amount",)),
+}
+
+
+def generate_ledger_files(
+    spark: SparkSession,
+    source_dir: str,
+    seed: int = DEFAULT_SEED,
+    target_bytes: int = 256 * 1024 * 1024,
+) -> DataFrame:
+    """Generate the three feeds as headerless CSV files of bounded size and count what was written.
+
+    Returns one row per file type with the rows read back and the number of files.
+    """
+    root = new_work_dir(spark, "generated-ledger")
+    cust = generate.customers(spark, customer_count(spark, source_dir), seed)
+    acct = generate.accounts(cust, seed)
+    tran = generate.transactions(acct, seed)
+    frames = {"customer": cust, "account": acct, "transactions": tran}
+    out = None
+    for file_type, df in frames.items():
+        schema, money_cols = FEED_LAYOUT[file_type]
+        folder = f"{root}/{file_type}"
+        write_named_feed_files(spark, df.select(*schema.fieldNames()), folder, file_type, target_bytes, money_cols)
+        back = read_raw_csv(spark, f"{folder}/{file_type}.*.csv", schema).select(F.col("_metadata.file_name").alias("f"))
+        summary = back.agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("f").alias("file_count"))
+        summary = summary.select(F.lit(file_type).alias("file_type"), "row_count", "file_count")
+        out = summary if out is None else out.unionByName(summary)
+    return out

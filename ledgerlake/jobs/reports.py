@@ -10,6 +10,7 @@ from ledgerlake import schemas
 from ledgerlake.functions.text import full_name
 from ledgerlake.jobs.inputs import curated
 from ledgerlake.operators.aggregates import last_activity, latest_by_code
+from ledgerlake.plans import duckdb_sql as dq
 from ledgerlake.plans import reports
 from ledgerlake.session import new_work_dir
 from ledgerlake.sources.sinks import read_csv, write_csv, write_parquet
@@ -172,3 +173,39 @@ def project_alias(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("max_tran_date").alias("Latest Balance Date"),
         F.col("acct_balance").alias("Account Balance"),
     )
+
+
+# DuckDB reference results over the raw tables.
+ACCOUNT_MONTH_TOTALS_SQL = f"""
+WITH {dq.CURATED_TRANSACTIONS}
+SELECT acct_id, CAST(month(tran_date) AS INTEGER) AS month,
+       {dq.code_total('S')} AS service_charges, {dq.code_total('D')} AS debit_charges,
+       {dq.code_total('C')} AS credit_charges, {dq.code_total('L')} AS late_fees
+FROM curated_transactions GROUP BY 1, 2
+"""
+
+ACCOUNT_MONTH_LATEST_SQL = f"""
+WITH {dq.CURATED_TRANSACTIONS}
+SELECT acct_id, CAST(month(tran_date) AS INTEGER) AS month,
+       {dq.latest_time('D')} AS d_tran_date, {dq.latest_amount('D')} AS debit_amt,
+       {dq.latest_time('C')} AS c_tran_date, {dq.latest_amount('C')} AS credit_amt,
+       {dq.latest_time('S')} AS s_tran_date, {dq.latest_amount('S')} AS service_amt
+FROM curated_transactions GROUP BY 1, 2
+"""
+
+ACCOUNT_LAST_ACTIVITY_SQL = f"""
+WITH {dq.CURATED_TRANSACTIONS}
+SELECT acct_id, max(tran_date) AS max_tran_date FROM curated_transactions GROUP BY 1
+"""
+
+SELECTED_FIELDS_SQL = f"""
+WITH {dq.CURATED_ALL},
+t AS (
+  SELECT acct_id, CAST(month(tran_date) AS INTEGER) AS month,
+         {dq.code_total('S')} AS s, {dq.code_total('D')} AS d, {dq.code_total('C')} AS c, {dq.code_total('L')} AS l
+  FROM curated_transactions GROUP BY 1, 2
+)
+SELECT c.first_name, c.last_name, a.account_name, t.month, t.s AS service_charges, t.d AS debit_charges,
+       t.c AS credit_charges, t.l AS late_fees
+FROM t JOIN curated_accounts a ON t.acct_id = a.account_id JOIN curated_customers c ON a.customer_id = c.customer_id
+"""

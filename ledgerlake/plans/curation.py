@@ -47,15 +47,17 @@ POSITIONAL_MAPPING = [
 ]
 
 
-def curated_transactions(raw: DataFrame) -> DataFrame:
+def curated_transactions(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Type raw postings and add ``Year`` and ``Month``; one row per raw row.
 
     Codes and amounts are copied unchanged; the time follows the ledger rule
     and is NULL when invalid, giving NULL ``Year`` and ``Month``. The five
     declared columns always stay: each has one declared type, so there is no
     mixed-kind column to resolve and no column is dropped for being empty.
+    Columns named in ``carry`` are passed through after the five.
     """
-    typed = apply_mapping(raw, TRANSACTION_MAPPING)
+    extra = [(c, raw.schema[c].dataType.simpleString()) for c in carry]
+    typed = apply_mapping(raw, TRANSACTION_MAPPING + [(c, t, c, t) for c, t in extra])
     return with_date_parts(typed, "tran_date", ("Year", "Month"))
 
 
@@ -109,9 +111,11 @@ def curate_customers(raw: DataFrame, path: str, files: int = 5, mode: str = "err
     write_parquet(compact_sorted(curated_customers(raw), files, order), path, mode)
 
 
-def curate_backfill_files(spark: SparkSession, paths, path: str, mode: str = "errorifexists") -> None:
+def curate_backfill_files(
+    spark: SparkSession, paths, path: str, mode: str = "errorifexists", null_value: str | None = None
+) -> None:
     """Read positional backfill CSV files by path, type them and write Parquet partitioned by ``Year``."""
-    df = curated_backfill(read_positional_csv(spark, paths))
+    df = curated_backfill(read_positional_csv(spark, paths, null_value=null_value))
     write_parquet(df.hint("rebalance", "Year"), path, mode, partition_by=["Year"])
 
 
@@ -144,11 +148,7 @@ def quarantine_split(
 
 def deduplicated_transactions(raw: DataFrame) -> DataFrame:
     """One curated row per ``tran_id``: the copy from the latest landing file wins."""
-    typed = apply_mapping(
-        raw.withColumn("file_n", source_file_number("src_file")),
-        TRANSACTION_MAPPING + [("file_n", "long", "file_n", "long")],
-    )
-    curated = with_date_parts(typed, "tran_date", ("Year", "Month"))
+    curated = curated_transactions(raw.withColumn("file_n", source_file_number("src_file")), carry=("file_n",))
     return latest_copy(curated, "file_n").drop("file_n")
 
 

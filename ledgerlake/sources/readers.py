@@ -46,19 +46,36 @@ def read_raw_table(spark: SparkSession, source_dir: str, name: str, keep_source_
     return df.select(*cols)
 
 
-def read_raw_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType) -> DataFrame:
+def raw_csv_options(null_value: str | None = None) -> dict[str, str]:
+    """Reader options for raw feed files.
+
+    By default an empty field is NULL. Feeds that mark NULL with a token
+    (such as ``\\N``) pass it as ``null_value``; an empty quoted field then
+    reads as the empty string.
+    """
+    opts = dict(RAW_CSV_OPTIONS)
+    if null_value is not None:
+        opts["nullValue"] = null_value
+    return opts
+
+
+def read_raw_csv(
+    spark: SparkSession, paths: str | Sequence[str], schema: T.StructType, null_value: str | None = None
+) -> DataFrame:
     """Read headerless raw CSV files with a declared schema; nothing is inferred."""
-    return spark.read.schema(schema).options(**RAW_CSV_OPTIONS).csv(_as_list(paths))
+    return spark.read.schema(schema).options(**raw_csv_options(null_value)).csv(_as_list(paths))
 
 
-def read_positional_csv(spark: SparkSession, paths: str | Sequence[str], width: int = 5) -> DataFrame:
+def read_positional_csv(
+    spark: SparkSession, paths: str | Sequence[str], width: int = 5, null_value: str | None = None
+) -> DataFrame:
     """Read headerless CSV files by path as text columns ``col0..col{width-1}``.
 
-    No schema is inferred: every column is text, outer spaces are kept and
-    an empty field reads as NULL.
+    No schema is inferred: every column is text and outer spaces are kept.
+    An empty field reads as NULL unless the feed marks NULL with ``null_value``.
     """
     schema = T.StructType([T.StructField(f"col{i}", T.StringType()) for i in range(width)])
-    return spark.read.schema(schema).options(**RAW_CSV_OPTIONS).csv(_as_list(paths))
+    return spark.read.schema(schema).options(**raw_csv_options(null_value)).csv(_as_list(paths))
 
 
 def source_file_number(src_file) -> F.Column:

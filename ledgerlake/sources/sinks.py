@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions.text import format_amount
+from ledgerlake.sources.files import list_files, rename
 
 # Text token standing for NULL in exported CSV, so that NULL and the empty
 # string stay distinct after a round trip (the usual ``\N`` convention).
@@ -123,3 +124,25 @@ def write_feed_csv(
     text = feed_text(df, money_columns)
     limit = rows_per_file(text, target_bytes)
     text.write.mode(mode).options(**RAW_FEED_OPTIONS).option("maxRecordsPerFile", str(limit)).csv(path)
+
+
+def write_named_feed_files(
+    spark: SparkSession,
+    df: DataFrame,
+    folder: str,
+    file_type: str,
+    target_bytes: int = 256 * 1024 * 1024,
+    money_columns: Sequence[str] = (),
+) -> list[str]:
+    """Write headerless feed CSV of bounded size into ``folder`` named ``{file_type}.{k}.csv``, k from 1.
+
+    Spark writes the files; the driver then only renames them (a metadata
+    operation), in the order Spark numbered its output parts.
+    """
+    write_feed_csv(df, folder, target_bytes, money_columns)
+    names = []
+    for k, (path, _size) in enumerate(list_files(spark, folder, ".csv"), start=1):
+        target = f"{folder.rstrip('/')}/{file_type}.{k}.csv"
+        rename(spark, path, target)
+        names.append(target)
+    return names
