@@ -83,12 +83,14 @@ def apply_mapping(
     df: DataFrame,
     mappings: Iterable[tuple[str, str, str, str]],
     strict: bool = False,
+    passthrough: Sequence[str] = (),
 ) -> DataFrame:
     """Select, rename and cast columns from ``(source, source_type, target, target_type)`` entries.
 
-    Output columns follow mapping order and unlisted columns are dropped. A
-    value that cannot be cast becomes NULL, or fails the job when ``strict``.
-    A mapping that names a missing column always fails.
+    Output columns follow mapping order and unlisted columns are dropped,
+    except those named in ``passthrough``, which follow unchanged. A value
+    that cannot be cast becomes NULL, or fails the job when ``strict``. A
+    mapping that names a missing column always fails.
     """
     fields = {f.name: f for f in df.schema.fields}
     cols = []
@@ -103,7 +105,7 @@ def apply_mapping(
                 F.raise_error(F.concat(F.lit(f"cannot cast {source} to {target_type}: "), src.cast("string"))),
             ).otherwise(out)
         cols.append(out.alias(target))
-    return df.select(*cols)
+    return df.select(*cols, *[F.col(f"`{c}`") for c in passthrough])
 
 
 # Kinds of text values, in the order they are tried and in which struct fields appear.

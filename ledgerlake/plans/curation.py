@@ -56,8 +56,7 @@ def curated_transactions(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
     mixed-kind column to resolve and no column is dropped for being empty.
     Columns named in ``carry`` are passed through after the five.
     """
-    extra = [(c, raw.schema[c].dataType.simpleString()) for c in carry]
-    typed = apply_mapping(raw, TRANSACTION_MAPPING + [(c, t, c, t) for c, t in extra])
+    typed = apply_mapping(raw, TRANSACTION_MAPPING, passthrough=carry)
     return with_date_parts(typed, "tran_date", ("Year", "Month"))
 
 
@@ -88,15 +87,21 @@ def curated_backfill(positional: DataFrame) -> DataFrame:
     return with_date_parts(typed, "tran_date", ("Year", "Month", "Day"))
 
 
-def curate_transactions(raw: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write curated postings partitioned by ``Year`` and ``Month``.
+def write_transactions_table(df: DataFrame, path: str, mode: str = "errorifexists", extra_keys=()) -> None:
+    """Write postings partitioned by ``Year`` and ``Month`` (after any ``extra_keys``).
 
     Rows are rebalanced by the partition keys: AQE splits the hot recent
     months over several tasks and merges small ones, so folders get few,
-    full files. NULL-date rows go to the NULL partition.
+    full files instead of one file per task and folder. NULL-date rows go to
+    the NULL partition.
     """
-    df = curated_transactions(raw).hint("rebalance", *schemas.PARTITION_COLUMNS)
-    write_parquet(df, path, mode, partition_by=schemas.PARTITION_COLUMNS)
+    keys = [*extra_keys, *schemas.PARTITION_COLUMNS]
+    write_parquet(df.hint("rebalance", *keys), path, mode, partition_by=keys)
+
+
+def curate_transactions(raw: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write curated postings partitioned by ``Year`` and ``Month``."""
+    write_transactions_table(curated_transactions(raw), path, mode)
 
 
 def curate_accounts(raw: DataFrame, path: str, files: int = 10, mode: str = "errorifexists") -> None:
@@ -131,19 +136,31 @@ def reload_period(raw: DataFrame, path: str, year: int | str, month: int | str)
     write_parquet(period, path, "overwrite", partition_by=schemas.PARTITION_COLUMNS, dynamic_overwrite=True)
 
 
-def quarantine_split(
-    raw: DataFrame,
-    accounts: DataFrame,
-    curated_path: str,
-    quarantine_path: str,
-    mode: str = "errorifexists",
-) -> None:
-    """Validate raw postings: passing rows go to the curated table, failing rows with reasons to quarantine."""
+PASSED, QUARANTINED = "passed", "quarantined"
+
+
+def quarantine_split(raw: DataFrame, accounts: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Validate raw postings in one pass: passing rows curated, failing rows kept with their reasons.
+
+    Both land in one write partitioned by ``status``: ``{path}/status=passed``
+    is the curated table (partitioned by ``Year`` and ``Month``) and
+    ``{path}/status=quarantined`` holds the failing rows with ``src_file``
+    and ``reasons``. The raw feed is scanned and checked once.
+    """
     checked = failed_checks(raw, accounts)
-    passing = checked.where(F.size("reasons") == 0).select(*schemas.RAW_TRANSACTIONS.fieldNames())
-    failing = checked.where(F.size("reasons") > 0).select("tran_id", "src_file", "reasons")
-    curate_transactions(passing, curated_path, mode)
-    write_parquet(failing, quarantine_path, mode)
+    status = F.when(F.size("reasons") == 0, F.lit(PASSED)).otherwise(F.lit(QUARANTINED))
+    rows = curated_transactions(checked.withColumn("status", status), carry=("src_file", "reasons", "status"))
+    write_transactions_table(rows, path, mode, extra_keys=("status",))
+
+
+def passed_rows_path(path: str) -> str:
+    """Folder of the curated passing rows written by :func:`quarantine_split`."""
+    return f"{path.rstrip('/')}/status={PASSED}"
+
+
+def quarantined_rows_path(path: str) -> str:
+    """Folder of the quarantined rows written by :func:`quarantine_split`."""
+    return f"{path.rstrip('/')}/status={QUARANTINED}"
 
 
 def deduplicated_transactions(raw: DataFrame) -> DataFrame:
@@ -179,6 +196,9 @@ __all__ = [
     "curated_transactions",
     "deduplicated_transactions",
     "merged_backfill",
+    "passed_rows_path",
     "quarantine_split",
+    "quarantined_rows_path",
+    "write_transactions_table",
     "reload_period",
 ]
