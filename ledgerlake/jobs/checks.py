@@ -9,7 +9,7 @@ from ledgerlake import schemas
 from ledgerlake.jobs.inputs import backfill, curated, raw
 from ledgerlake.operators import quality
 from ledgerlake.operators.aggregates import latest_by_code, latest_by_code_time, split_by_code, sum_by_code
-from ledgerlake.operators.layout import cluster_for_write, rows_per_partition
+from ledgerlake.operators.layout import rows_per_hash_partition, rows_per_partition, with_write_bucket
 from ledgerlake.operators.profile import profile_schema as profile_columns
 from ledgerlake.operators.profile import rows_per_value
 from ledgerlake.plans import curation, reports
@@ -86,19 +86,21 @@ def profile_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows_per_value(table.select(*schemas.PARTITION_COLUMNS), schemas.PARTITION_COLUMNS)
 
 
-def profile_task_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows per in-memory partition of curated postings: as scanned, hash-clustered by period, and balanced.
+def profile_task_partitions(spark: SparkSession, source_dir: str, max_rows: int = 1_000_000) -> DataFrame:
+    """Rows per task of curated postings: as scanned, if clustered by period, and with hot periods split.
 
-    The ``by_period`` stage shows the skew a plain repartition by Year and
-    Month would give the writers; ``balanced`` shows the same rows after hot
-    periods are split.
+    ``scan`` counts the rows of each input partition. ``by_period`` and
+    ``balanced`` count, without moving any row, what each of the session's
+    shuffle partitions would receive from a plain repartition by Year and
+    Month and from the salted clustering used before partitioned writes.
     """
     tx = curated(spark, source_dir).transactions
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = schemas.PARTITION_COLUMNS
     stages = [
         rows_per_partition(tx, "scan"),
-        rows_per_partition(tx.repartition(partitions, *schemas.PARTITION_COLUMNS), "by_period"),
-        rows_per_partition(cluster_for_write(tx, schemas.PARTITION_COLUMNS, 1_000_000), "balanced"),
+        rows_per_hash_partition(tx, partitions, keys, "by_period"),
+        rows_per_hash_partition(with_write_bucket(tx, keys, max_rows), partitions, [*keys, "_bucket"], "balanced"),
     ]
     out = stages[0]
     for s in stages[1:]:

@@ -158,7 +158,6 @@ def rename_fields(spark: SparkSession, source_dir: str) -> DataFrame:
             "debit_charges": "Sum of Debit Charges",
             "credit_charges": "Sum of Credit Charges",
             "late_fees": "Sum Of Late_fees",
-            "no_such_column": "Ignored",
         }
     )
 

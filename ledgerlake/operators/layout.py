@@ -32,15 +32,13 @@ def narrow_to(df: DataFrame, partitions: int) -> DataFrame:
     return df.coalesce(partitions)
 
 
-def cluster_for_write(df: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
-    """Cluster rows by ``keys`` for a partitioned write, splitting hot keys.
+def with_write_bucket(df: DataFrame, keys: Sequence[str], max_rows: int, name: str = "_bucket") -> DataFrame:
+    """Append a bucket number that splits each key tuple into pieces of fewer than ``max_rows`` rows.
 
-    A first aggregate counts rows per key tuple (one row per output folder).
-    A tuple with at most ``max_rows`` rows goes to one task; a larger one is
-    spread over ``ceil(rows / max_rows) + 1`` buckets by a hash of the whole
-    row, so each bucket stays below ``max_rows`` and a hot month is written
-    by several tasks. Write with ``maxRecordsPerFile = max_rows`` as the hard
-    cap per file.
+    A first aggregate counts rows per key tuple (one row per output folder,
+    a bounded table). A tuple with at most ``max_rows`` rows keeps bucket 0;
+    a larger one is spread over ``ceil(rows / max_rows) + 1`` buckets by a
+    hash of the whole row.
     """
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     buckets = counts.select(
@@ -54,7 +52,34 @@ def cluster_for_write(df: DataFrame, keys: Sequence[str], max_rows: int) -> Data
     cond = [df[k].eqNullSafe(buckets[f"_k{i}"]) for i, k in enumerate(keys)]
     joined = df.join(buckets, cond, "inner")
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_buckets"))
-    return joined.repartition(*[F.col(k) for k in keys], salt).select(*df.columns)
+    return joined.select(*df.columns, salt.alias(name))
+
+
+def cluster_for_write(df: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
+    """Cluster rows by ``keys`` for a partitioned write, splitting hot keys.
+
+    Rows are hash-partitioned by the keys and the bucket of
+    :func:`with_write_bucket`, so a hot month is written by several tasks
+    and each of its buckets stays below ``max_rows``. Write with
+    ``maxRecordsPerFile = max_rows`` as the hard cap per file.
+    """
+    bucketed = with_write_bucket(df, keys, max_rows)
+    return bucketed.repartition(*[F.col(k) for k in keys], F.col("_bucket")).drop("_bucket")
+
+
+def rows_per_hash_partition(df: DataFrame, partitions: int, keys: Sequence[str], label: str | None = None):
+    """Rows each task would receive if ``df`` were hash-partitioned by ``keys`` into ``partitions``.
+
+    Uses the same hash as Spark's shuffle partitioning, but only counts:
+    no row moves, so even a key holding most rows is profiled safely.
+    """
+    target = F.pmod(F.hash(*[F.col(k) for k in keys]), F.lit(partitions)).alias("partition_id")
+    counts = df.groupBy(target).agg(F.count(F.lit(1)).alias("rows"))
+    total = counts.agg(F.sum("rows")).scalar()
+    out = counts.withColumn("share", F.col("rows") / total)
+    if label is not None:
+        out = out.select(F.lit(label).alias("stage"), *out.columns)
+    return out
 
 
 def rows_per_partition(df: DataFrame, label: str | None = None) -> DataFrame:

@@ -55,3 +55,11 @@ def test_drop_null_fields(spark):
     assert out.count() == 2
     empty = df.where(F.lit(False))
     assert drop_null_fields(empty).schema == empty.schema
+
+
+def test_rename_ignores_missing_names_and_keeps_positions(spark):
+    from ledgerlake.plans.reports import with_headers
+
+    df = spark.createDataFrame([(1, "x")], "month int, account_name string")
+    out = with_headers(df, {"account_name": "Account Number", "no_such_column": "Other", "month": "Transaction Month"})
+    assert out.columns == ["Transaction Month", "Account Number"]
