@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlake import schemas
 from ledgerlake.functions.dates import parse_free_date, with_date_parts
 from ledgerlake.functions.text import parse_decimal, parse_long
-from ledgerlake.operators.dedupe import insert_new_keys, keep_first, largest_amount_first, latest_copy
+from ledgerlake.operators.dedupe import keep_first, largest_amount_first, latest_copy
 from ledgerlake.operators.layout import compact_sorted
 from ledgerlake.operators.mapping import apply_mapping
 from ledgerlake.operators.quality import failed_checks
@@ -172,14 +172,22 @@ def deduplicated_transactions(raw: DataFrame) -> DataFrame:
 def merged_backfill(raw: DataFrame, positional: DataFrame) -> DataFrame:
     """Upsert curated backfill postings into the deduplicated feed by ``tran_id``.
 
-    Ids already in the feed keep the feed's row; a new id is inserted once,
-    its copy chosen by largest amount, then smallest account, code and time.
-    Backfill rows without an id are rejected.
+    Ids already in the feed keep the feed's row (its latest copy); a new id
+    is inserted once, its copy chosen by largest amount, then smallest
+    account, code and time. Backfill rows without an id are rejected.
+
+    Both sources are unioned with a priority (feed first) and one window per
+    id keeps the first row, so the whole merge is a single shuffle by id.
     """
-    target = deduplicated_transactions(raw)
+    feed = curated_transactions(raw.withColumn("file_n", source_file_number("src_file")), carry=("file_n",))
+    feed = feed.withColumns({"_priority": F.lit(0), "origin": F.lit("feed")})
     source = curated_backfill(positional).drop("Day").where(F.col("tran_id").isNotNull())
-    source = keep_first(source, "tran_id", largest_amount_first())
-    return insert_new_keys(target, source, "tran_id")
+    source = source.withColumns(
+        {"file_n": F.lit(None).cast("bigint"), "_priority": F.lit(1), "origin": F.lit("backfill")}
+    )
+    order = [F.col("_priority").asc(), F.col("file_n").desc_nulls_last(), *largest_amount_first()]
+    merged = keep_first(feed.unionByName(source), "tran_id", order)
+    return merged.drop("file_n", "_priority")
 
 
 __all__ = [
