@@ -178,7 +178,7 @@ def join_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.select(*ordered)
 
 
-# DuckDB reference results over the raw tables.
+# Expected results as DuckDB SQL over the raw tables, used by the tests.
 REGISTERED_TABLE_COUNTS_SQL = """
 SELECT 'transactions' AS table_name, count(*) AS row_count FROM raw_transactions
 UNION ALL SELECT 'accounts', count(*) FROM raw_account

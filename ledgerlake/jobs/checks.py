@@ -189,7 +189,7 @@ def limit_head(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     return tx.orderBy(*order).limit(n)
 
 
-# DuckDB reference results over the raw tables.
+# Expected results as DuckDB SQL over the raw tables, used by the tests.
 RAW_ROW_COUNTS_SQL = """
 SELECT 'raw_customer' AS table_name, count(*) AS row_count FROM raw_customer
 UNION ALL SELECT 'raw_account', count(*) FROM raw_account

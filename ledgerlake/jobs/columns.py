@@ -92,7 +92,7 @@ def sink_csv_bounded(spark: SparkSession, source_dir: str, target_bytes: int = 2
     return read_raw_csv(spark, path, schemas.RAW_TRANSACTIONS)
 
 
-# DuckDB reference results over the raw tables.
+# Expected results as DuckDB SQL over the raw tables, used by the tests.
 FULL_NAMES_SQL = "SELECT customer_id, first_name || ' ' || last_name AS full_name FROM raw_customer"
 
 BALANCES_AS_MONEY_SQL = f"SELECT account_id, {dq.money('acct_balance')} AS balance FROM raw_account"

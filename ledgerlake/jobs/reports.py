@@ -174,7 +174,7 @@ def project_alias(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# DuckDB reference results over the raw tables.
+# Expected results as DuckDB SQL over the raw tables, used by the tests.
 ACCOUNT_MONTH_TOTALS_SQL = f"""
 WITH {dq.CURATED_TRANSACTIONS}
 SELECT acct_id, CAST(month(tran_date) AS INTEGER) AS month,

@@ -1,8 +1,8 @@
-"""Shared pieces of the DuckDB reference SQL used to test the jobs.
+"""Shared pieces of the DuckDB SQL that states the jobs' expected results.
 
-The reference queries run in DuckDB over the raw tables registered as views
-under their own names. They restate each job's result independently of
-Spark; these fragments restate the curation rules once so every reference
+The expected-result queries run in DuckDB over the raw tables registered as
+views under their own names. They restate each job's result independently
+of Spark; these fragments restate the curation rules once so every such
 query types the raw feeds the same way.
 """
 

@@ -1,4 +1,4 @@
-"""Library jobs compared row for row with DuckDB reference SQL over the sf0.01 tables."""
+"""Library jobs compared row for row with their expected-result DuckDB SQL over the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -84,7 +84,7 @@ def con(sf001):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, sf001, con, job, sql):
+def test_job_matches_expected_sql(spark, sf001, con, job, sql):
     got = job(spark, sf001).collect()
     expected = con.execute(sql).fetchall()
     problem = diff(got, expected)
