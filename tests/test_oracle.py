@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from compare import diff, duck
@@ -97,3 +99,19 @@ def test_ordered_results_keep_their_order(spark, sf001):
     assert key == sorted(key)
     ids = [r[0] for r in checks.sort_desc(spark, sf001).select("account_id").collect()]
     assert ids == sorted(ids, reverse=True)
+
+
+ODD_CASES = [c for c in CASES if c[0].__name__ in {
+    "report_monthly_totals", "report_latest_by_type", "report_latest_balance", "report_monthly_totals_by_year",
+    "curate_transactions", "curate_accounts", "quarantine_bad_transactions", "dedupe_transactions",
+    "merge_backfill_transactions", "resolve_choice", "duplicate_transaction_ids", "customer_key_conflicts",
+    "reconcile_backfill_overlap", "orphan_transactions", "udf_text_date_parts", "sink_csv_header",
+}]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_job_matches_expected_sql_on_odd_rows(spark, data_root, job, sql):
+    odd = os.path.join(data_root, "odd")
+    got = job(spark, odd).collect()
+    problem = diff(got, duck(odd).execute(sql).fetchall())
+    assert not problem, problem

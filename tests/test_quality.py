@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from ledgerlake import schemas
 from ledgerlake.operators import quality
-from ledgerlake.operators.dedupe import first_copy, latest_copy
+from ledgerlake.operators.dedupe import first_copy, insert_new_keys, latest_copy
 from ledgerlake.plans.curation import curated_transactions
 from ledgerlake.sources.readers import source_file_number
 
@@ -66,3 +66,11 @@ def test_name_conflicts_and_top_accounts(spark):
     assert got == [(1, 2, 3)]
     top = [tuple(r) for r in quality.top_accounts(_tx(spark), 2).collect()]
     assert top == [(1, 10, 4, 4 / 6), (2, 99, 1, 1 / 6)]
+
+
+def test_insert_new_keys_keeps_existing_rows(spark):
+    # Made-up target and source rows keyed by id.
+    target = spark.createDataFrame([(1, "t1"), (2, "t2")], "id bigint, v string")
+    source = spark.createDataFrame([(2, "s2"), (3, "s3")], "id bigint, v string")
+    got = sorted(tuple(r) for r in insert_new_keys(target, source, "id").collect())
+    assert got == [(1, "t1", "feed"), (2, "t2", "feed"), (3, "s3", "backfill")]
