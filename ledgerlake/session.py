@@ -13,24 +13,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are designed for. AQE re-plans joins and aggregations from
-# runtime sizes, coalesces small shuffle partitions and splits skewed ones.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "static",
-}
-
-
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the session options the jobs assume, leaving anything already set by the user."""
-    for key, value in RECOMMENDED_CONF.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-
-
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job output: ``spark.checkpoint.dir`` of this session.
 
