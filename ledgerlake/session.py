@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job output: ``spark.checkpoint.dir`` of this session.
 
