@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import re
 
 from pyspark.sql import functions as F
 
+from ledgerlake import schemas
 from ledgerlake.plans import generate
+from ledgerlake.sources.readers import read_raw_csv
+from ledgerlake.sources.sinks import write_named_feed_files
 
 AS_OF = "2026-06-30 23:59:59"
 
@@ -60,3 +64,19 @@ def test_dates_crowd_toward_as_of(spark):
     cutoff = F.lit("2026-05-31 23:59:59").cast("timestamp_ntz")
     recent = tran.where(F.col("tran_date") > cutoff).count() / tran.count()
     assert recent > 0.5
+
+
+def test_generated_feed_files_are_named_and_bounded(spark, workdir):
+    tran = generate.transactions(generate.accounts(generate.customers(spark, 300, 9), 9), 9)
+    folder = os.path.join(workdir, "transactions")
+    target = 32 * 1024
+    names = write_named_feed_files(spark, tran, folder, "transactions", target, money_columns=["tran_amount"])
+    assert len(names) > 5
+    files = sorted(f for f in os.listdir(folder) if f.endswith(".csv"))
+    assert sorted(files, key=lambda f: int(f.split(".")[1])) == [f"transactions.{k}.csv" for k in range(1, len(files) + 1)]
+    assert max(os.path.getsize(os.path.join(folder, f)) for f in files) <= 2 * target
+    with open(os.path.join(folder, files[0]), encoding="utf-8") as fh:
+        line = fh.readline().rstrip("\n")
+    assert re.fullmatch(r"\d+,\d+,[DCLS],\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d+\.\d{2}", line)
+    back = read_raw_csv(spark, os.path.join(folder, "transactions.*.csv"), schemas.RAW_TRANSACTIONS)
+    assert back.count() == tran.count()
