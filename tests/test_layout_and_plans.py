@@ -7,6 +7,7 @@ import gzip
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas
@@ -149,3 +150,25 @@ def test_report_plans_stay_native(spark, sf001):
             or "ReadSchema: struct<acct_id:bigint,tran_code:string,tran_date:string,tran_amount:double>" in plan \
             or "ReadSchema: struct<acct_id:bigint,tran_date:string>" in plan
         assert "src_file" not in plan
+
+
+def test_quarantine_splits_every_row_once(spark, sf001, workdir):
+    out = os.path.join(workdir, "checked")
+    tx = raw(spark, sf001, "raw_transactions")
+    curation.quarantine_split(tx, raw(spark, sf001, "raw_account", False), out)
+    passed = spark.read.parquet(curation.passed_rows_path(out))
+    failed = spark.read.parquet(curation.quarantined_rows_path(out))
+    assert passed.count() + failed.count() == tx.count()
+    assert failed.where(F.size("reasons") == 0).count() == 0
+    assert set(schemas.CURATED_TRANSACTIONS.fieldNames()) <= set(passed.columns)
+
+
+def test_parquet_sink_refuses_an_existing_target_by_default(spark, workdir):
+    out = os.path.join(workdir, "once")
+    df = spark.createDataFrame([(1, "a")], "`Customer Name` bigint, `Account Number` string")
+    write_parquet(df, out)
+    assert spark.read.parquet(out).columns == ["Customer Name", "Account Number"]
+    with pytest.raises(Exception):
+        write_parquet(df, out)
+    write_parquet(df, out, mode="overwrite")
+    assert spark.read.parquet(out).count() == 1
