@@ -56,7 +56,8 @@ def register_tables(spark: SparkSession, tables: CuratedTables, database: str =
     }
 
 
-def _counts(spark: SparkSession, named: dict[str, DataFrame], label: str) -> DataFrame:
+def _counts(named: dict[str, DataFrame], label: str) -> DataFrame:
+    """One row per named frame with its row count, from one aggregate per frame."""
     parts = [df.select(F.lit(name).alias(label), F.count(F.lit(1)).alias("row_count")) for name, df in named.items()]
     out = parts[0]
     for p in parts[1:]:
@@ -67,7 +68,7 @@ def _counts(spark: SparkSession, named: dict[str, DataFrame], label: str) -> Dat
 def register_curated_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Register the three curated tables by name and count the rows each shows when read by name."""
     named = register_tables(spark, write_curated_tables(spark, source_dir))
-    return _counts(spark, named, "table_name")
+    return _counts(named, "table_name")
 
 
 def scan_curated_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -89,7 +90,7 @@ def publish_report_views(spark: SparkSession, source_dir: str) -> DataFrame:
     register_tables(spark, write_curated_tables(spark, source_dir))
     publish_views(spark)
     views = publish_views(spark)
-    return _counts(spark, views, "view_name")
+    return _counts(views, "view_name")
 
 
 def row_conservation_check(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlake import schemas
 from ledgerlake.functions.text import full_name
@@ -69,28 +68,13 @@ def report_monthly_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return back.withColumnsRenamed({v: k for k, v in schemas.MONTHLY_EXPORT_HEADERS.items()})
 
 
-def _export_schema():
-    money = T.DecimalType(10, 2)
-    return T.StructType(
-        [
-            T.StructField("Customer Name", T.StringType()),
-            T.StructField("Account Number", T.StringType()),
-            T.StructField("Transaction Month", T.IntegerType()),
-            T.StructField("Sum of Service Charges", money),
-            T.StructField("Sum of Debit Charges", money),
-            T.StructField("Sum of Credit Charges", money),
-            T.StructField("Sum Of Late_fees", money),
-        ]
-    )
-
-
 def report_period_totals(spark: SparkSession, source_dir: str, year: int | str = 2017, month: int | str = 4):
     """Write one period's export report as CSV with a header in at most 10 files; return it read back."""
     c = curated(spark, source_dir)
     path = new_work_dir(spark, "period-totals")
     df = reports.period_totals(c.transactions, c.accounts, c.customers, year, month)
     reports.write_period_csv(df, path, files=10)
-    back = read_csv(spark, path, _export_schema(), header=True)
+    back = read_csv(spark, path, schemas.MONTHLY_EXPORT_FILE, header=True)
     return back.withColumnsRenamed({v: k for k, v in schemas.MONTHLY_EXPORT_HEADERS.items()})
 
 
@@ -131,7 +115,7 @@ def sink_csv_gzip(spark: SparkSession, source_dir: str) -> DataFrame:
         reports.monthly_export(c.transactions, c.accounts, c.customers), schemas.MONTHLY_EXPORT_HEADERS
     )
     write_csv(df, path, header=True, compression="gzip")
-    return read_csv(spark, path, _export_schema(), header=True)
+    return read_csv(spark, path, schemas.MONTHLY_EXPORT_FILE, header=True)
 
 
 def select_fields(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -112,3 +112,16 @@ LATEST_BALANCE_HEADERS = {
     "latest_balance_date": "Latest Balance Date",
     "account_balance": "Account Balance",
 }
+
+# The monthly export as written under its display headers, for reading it back.
+MONTHLY_EXPORT_FILE = T.StructType(
+    [
+        T.StructField("Customer Name", T.StringType()),
+        T.StructField("Account Number", T.StringType()),
+        T.StructField("Transaction Month", T.IntegerType()),
+        T.StructField("Sum of Service Charges", T.DecimalType(10, 2)),
+        T.StructField("Sum of Debit Charges", T.DecimalType(10, 2)),
+        T.StructField("Sum of Credit Charges", T.DecimalType(10, 2)),
+        T.StructField("Sum Of Late_fees", T.DecimalType(10, 2)),
+    ]
+)
