@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.session import shared_root
+
 # Largest number of distinct partition-key tuples whose bucket counts are
 # broadcast to the writers. Calendar partitions stay far below it.
 MAX_BROADCAST_GROUPS = 200_000
@@ -47,6 +49,10 @@ def with_write_bucket(df: DataFrame, keys: Sequence[str], max_rows: int, name: s
         .otherwise(F.ceil(F.col("_rows") / F.lit(max_rows)).cast("int") + 1)
         .alias("_buckets"),
     )
+    # Store the small per-folder table once in the shared checkpoint folder,
+    # so the size check and the join below do not scan the input again.
+    shared_root(df.sparkSession)
+    buckets = buckets.checkpoint(eager=True)
     if buckets.count() <= MAX_BROADCAST_GROUPS:
         buckets = F.broadcast(buckets)
     cond = [df[k].eqNullSafe(buckets[f"_k{i}"]) for i, k in enumerate(keys)]
