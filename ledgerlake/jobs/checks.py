@@ -126,6 +126,12 @@ def duplicate_transaction_ids(spark: SparkSession, source_dir: str) -> DataFrame
     return quality.duplicate_ids(raw(spark, source_dir, "raw_transactions"))
 
 
+def backfill_duplicate_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Backfill lines repeated exactly, within one file or across files, per line and file with counts."""
+    lines = raw(spark, source_dir, "raw_tran_files")
+    return quality.repeated_lines(lines, list(schemas.POSITIONAL_COLUMNS))
+
+
 def customer_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer ids that arrive with more than one name."""
     return quality.name_conflicts(raw(spark, source_dir, "raw_customer", False))
@@ -271,6 +277,17 @@ SELECT tran_id, count(*) AS copies,
 FROM raw_transactions GROUP BY tran_id HAVING count(*) >= 2
 """
 
+BACKFILL_DUPLICATE_LINES_SQL = """
+WITH per_file AS (
+  SELECT col0, col1, col2, col3, col4, src_file, count(*) AS copies_in_file
+  FROM raw_tran_files GROUP BY ALL
+)
+SELECT *, sum(copies_in_file) OVER line AS copies, count(*) OVER line AS files
+FROM per_file
+WINDOW line AS (PARTITION BY col0, col1, col2, col3, col4)
+QUALIFY sum(copies_in_file) OVER line >= 2
+"""
+
 CUSTOMER_KEY_CONFLICTS_SQL = """
 SELECT customer_id, count(DISTINCT (first_name, last_name)) AS versions, count(*) AS rows
 FROM raw_customer GROUP BY customer_id HAVING count(DISTINCT (first_name, last_name)) >= 2

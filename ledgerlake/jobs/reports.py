@@ -39,6 +39,11 @@ def report_latest_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.latest_balance(c.transactions, c.accounts, c.customers)
 
 
+def report_monthly_balance_movement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per account and calendar month, the code totals, net balance movement and running net."""
+    return reports.monthly_movement(curated(spark, source_dir).transactions)
+
+
 def account_month_code_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per account id and month of year, the four code totals before any join."""
     return reports.account_month_totals(curated(spark, source_dir).transactions)

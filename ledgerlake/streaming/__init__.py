@@ -4,9 +4,11 @@ from ledgerlake.streaming.landing import (
     current_values,
     curate_landed,
     dedupe_landed,
+    landed_quarantine,
     landing_stream,
     latest_balance_report,
     monthly_totals_report,
+    quarantine_landed,
     running_aggregate,
     track_latest_activity,
     track_monthly_totals,
@@ -16,9 +18,11 @@ __all__ = [
     "current_values",
     "curate_landed",
     "dedupe_landed",
+    "landed_quarantine",
     "landing_stream",
     "latest_balance_report",
     "monthly_totals_report",
+    "quarantine_landed",
     "running_aggregate",
     "track_latest_activity",
     "track_monthly_totals",

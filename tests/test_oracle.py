@@ -14,6 +14,7 @@ CASES = [
     (reports.report_monthly_totals, report_plans.MONTHLY_TOTALS_SQL),
     (reports.report_latest_by_type, report_plans.LATEST_BY_TYPE_SQL),
     (reports.report_latest_balance, report_plans.LATEST_BALANCE_SQL),
+    (reports.report_monthly_balance_movement, report_plans.MONTHLY_MOVEMENT_SQL),
     (reports.report_monthly_totals_by_year, report_plans.MONTHLY_TOTALS_BY_YEAR_SQL),
     (reports.report_monthly_export, report_plans.MONTHLY_EXPORT_SQL),
     (reports.report_period_totals, report_plans.PERIOD_TOTALS_SQL),
@@ -60,6 +61,7 @@ CASES = [
     (checks.orphan_transactions, checks.ORPHAN_TRANSACTIONS_SQL),
     (checks.accounts_without_transactions, checks.ACCOUNTS_WITHOUT_TRANSACTIONS_SQL),
     (checks.duplicate_transaction_ids, checks.DUPLICATE_TRANSACTION_IDS_SQL),
+    (checks.backfill_duplicate_lines, checks.BACKFILL_DUPLICATE_LINES_SQL),
     (checks.customer_key_conflicts, checks.CUSTOMER_KEY_CONFLICTS_SQL),
     (checks.reconcile_backfill_overlap, checks.BACKFILL_AGREEMENT_SQL),
     (checks.top_active_accounts, checks.TOP_ACTIVE_ACCOUNTS_SQL),
@@ -106,6 +108,7 @@ ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "curate_transactions", "curate_accounts", "quarantine_bad_transactions", "dedupe_transactions",
     "merge_backfill_transactions", "resolve_choice", "duplicate_transaction_ids", "customer_key_conflicts",
     "reconcile_backfill_overlap", "orphan_transactions", "udf_text_date_parts", "sink_csv_header",
+    "report_monthly_balance_movement", "backfill_duplicate_lines",
 }]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import types as T
 
 from ledgerlake import schemas
@@ -74,3 +76,34 @@ def test_insert_new_keys_keeps_existing_rows(spark):
     source = spark.createDataFrame([(2, "s2"), (3, "s3")], "id bigint, v string")
     got = sorted(tuple(r) for r in insert_new_keys(target, source, "id").collect())
     assert got == [(1, "t1", "feed"), (2, "t2", "feed"), (3, "s3", "backfill")]
+
+
+# Made-up backfill lines: one doubled in a file and sent again, one with NULLs
+# in two files, one in another spelling, and one that occurs once.
+LINES = [
+    ("backfill/transactions.1.csv", "1", "10", "D", "2010-01-01 00:00:00", "5.00"),
+    ("backfill/transactions.1.csv", "1", "10", "D", "2010-01-01 00:00:00", "5.00"),
+    ("backfill/transactions.2.csv", "1", "10", "D", "2010-01-01 00:00:00", "5.00"),
+    ("backfill/transactions.1.csv", "2", None, "C", None, "1"),
+    ("backfill/transactions.3.csv", "2", None, "C", None, "1"),
+    ("backfill/transactions.1.csv", "2", None, "C", None, "1.0"),
+    ("backfill/transactions.2.csv", "3", "10", "S", "n/a", "x"),
+]
+
+
+def test_repeated_lines_match_brute_force(spark):
+    schema = T.StructType([T.StructField("src_file", T.StringType()), *schemas.RAW_POSITIONAL.fields])
+    df = spark.createDataFrame(LINES, schema)
+    got = {
+        (tuple(r[c] for c in schemas.POSITIONAL_COLUMNS), r["src_file"]): (r["copies_in_file"], r["copies"], r["files"])
+        for r in quality.repeated_lines(df, schemas.POSITIONAL_COLUMNS).collect()
+    }
+    per_file = Counter((row[1:], row[0]) for row in LINES)
+    per_line = Counter(row[1:] for row in LINES)
+    files = Counter(line for line, _ in per_file)
+    expected = {
+        (line, f): (n, per_line[line], files[line]) for (line, f), n in per_file.items() if per_line[line] >= 2
+    }
+    assert got == expected
+    assert got[(("1", "10", "D", "2010-01-01 00:00:00", "5.00"), "backfill/transactions.1.csv")] == (2, 3, 2)
+    assert got[(("2", None, "C", None, "1"), "backfill/transactions.3.csv")] == (1, 2, 2)
