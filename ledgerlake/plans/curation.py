@@ -136,6 +136,27 @@ def reload_period(raw: DataFrame, path: str, year: int | str, month: int | str)
     write_parquet(period, path, "overwrite", partition_by=schemas.PARTITION_COLUMNS, dynamic_overwrite=True)
 
 
+def landing_file_periods(raw: DataFrame) -> DataFrame:
+    """Per landing file and ``Year``/``Month`` it touches: rows, first and last posting time.
+
+    These are the partitions a load of that file changes, so an incremental
+    load reloads only those periods (:func:`reload_period`); a file that
+    reaches far behind its neighbours' periods holds late postings. Rows
+    without a valid time form the NULL period. One grouped aggregate, so a
+    hot period is combined map-side and one row per file and period moves.
+    """
+    rows = curated_transactions(raw, carry=("src_file",))
+    periods = rows.groupBy("src_file", *schemas.PARTITION_COLUMNS).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("tran_date").alias("first_time"),
+        F.max("tran_date").alias("last_time"),
+    )
+    return periods.select(
+        "src_file", source_file_number("src_file").alias("file_n"), *schemas.PARTITION_COLUMNS,
+        "rows", "first_time", "last_time",
+    )
+
+
 PASSED, QUARANTINED = "passed", "quarantined"
 
 
@@ -203,6 +224,7 @@ __all__ = [
     "curated_customers",
     "curated_transactions",
     "deduplicated_transactions",
+    "landing_file_periods",
     "merged_backfill",
     "passed_rows_path",
     "quarantine_split",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 from pyspark.sql import types as T
@@ -107,3 +108,20 @@ def test_repeated_lines_match_brute_force(spark):
     assert got == expected
     assert got[(("1", "10", "D", "2010-01-01 00:00:00", "5.00"), "backfill/transactions.1.csv")] == (2, 3, 2)
     assert got[(("2", None, "C", None, "1"), "backfill/transactions.3.csv")] == (1, 2, 2)
+
+
+def test_landing_file_periods(spark):
+    from ledgerlake.plans.curation import landing_file_periods
+
+    got = {
+        (r["src_file"], r["Year"], r["Month"]): (r["file_n"], r["rows"], r["first_time"], r["last_time"])
+        for r in landing_file_periods(_tx(spark)).collect()
+    }
+    t = dt.datetime
+    assert got == {
+        ("transactions.1.csv", 2017, 4): (1, 2, t(2017, 4, 5, 10), t(2017, 4, 6, 10)),
+        ("transactions.2.csv", 2017, 4): (2, 1, t(2017, 4, 5, 10), t(2017, 4, 5, 10)),
+        ("transactions.10.csv", 2017, 4): (10, 1, t(2017, 4, 6, 10), t(2017, 4, 6, 10)),
+        ("transactions.3.csv", None, None): (3, 1, None, None),
+        ("transactions.3.csv", 2017, 4): (3, 1, t(2017, 4, 7), t(2017, 4, 7)),
+    }
