@@ -65,6 +65,28 @@ def curated_accounts(raw: DataFrame) -> DataFrame:
     return apply_mapping(raw, ACCOUNT_MAPPING)
 
 
+def latest_accounts(raw: DataFrame) -> DataFrame:
+    """One curated row per account id: its snapshot from the highest-numbered landing file.
+
+    A later file restates an account's balance, so the latest snapshot
+    replaces the older ones; exact repeats collapse. Copies within that file
+    are ordered by the largest balance, then the smallest name, opening time
+    and owner, NULLs lowest, so the choice is repeatable. ``src_file`` names
+    the file the snapshot came from. The window keeps one row per account
+    per task before the shuffle.
+    """
+    numbered = raw.withColumn("file_n", source_file_number("src_file"))
+    typed = apply_mapping(numbered, ACCOUNT_MAPPING, passthrough=("src_file", "file_n"))
+    order = [
+        F.col("file_n").desc_nulls_last(),
+        F.col("acct_balance").desc_nulls_last(),
+        F.col("account_name").asc_nulls_first(),
+        F.col("acct_open_date").asc_nulls_first(),
+        F.col("customer_id").asc_nulls_first(),
+    ]
+    return keep_first(typed, "account_id", order).drop("file_n")
+
+
 def curated_customers(raw: DataFrame) -> DataFrame:
     """Raw customers without the landing file name; names are copied exactly as stored."""
     return raw.select("customer_id", "first_name", "last_name")
@@ -225,6 +247,7 @@ __all__ = [
     "curated_transactions",
     "deduplicated_transactions",
     "landing_file_periods",
+    "latest_accounts",
     "merged_backfill",
     "passed_rows_path",
     "quarantine_split",

@@ -35,6 +35,7 @@ CASES = [
     (curation.repartition_keys, curation.CURATED_TRANSACTIONS_SQL),
     (curation.quarantine_bad_transactions, curation.QUARANTINED_TRANSACTIONS_SQL),
     (curation.landing_file_periods, curation.LANDING_FILE_PERIODS_SQL),
+    (curation.latest_account_snapshot, curation.LATEST_ACCOUNT_SNAPSHOT_SQL),
     (curation.dedupe_transactions, curation.DEDUPLICATED_TRANSACTIONS_SQL),
     (curation.merge_backfill_transactions, curation.MERGED_BACKFILL_SQL),
     (curation.apply_mapping, curation.MAPPED_BACKFILL_SQL),
@@ -110,6 +111,7 @@ ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "merge_backfill_transactions", "resolve_choice", "duplicate_transaction_ids", "customer_key_conflicts",
     "reconcile_backfill_overlap", "orphan_transactions", "udf_text_date_parts", "sink_csv_header",
     "report_monthly_balance_movement", "backfill_duplicate_lines", "landing_file_periods",
+    "latest_account_snapshot",
 }]
 
 

@@ -125,3 +125,23 @@ def test_landing_file_periods(spark):
         ("transactions.3.csv", None, None): (3, 1, None, None),
         ("transactions.3.csv", 2017, 4): (3, 1, t(2017, 4, 7), t(2017, 4, 7)),
     }
+
+
+def test_latest_accounts_take_the_latest_file_then_largest_balance(spark):
+    from ledgerlake.plans.curation import latest_accounts
+
+    schema = T.StructType([*schemas.RAW_ACCOUNT.fields, T.StructField("src_file", T.StringType())])
+    # Made-up snapshots: a restated balance in file 10 (after file 2), an exact
+    # repeat, two copies in one file, and an account seen once.
+    rows = [
+        (10, "a", "2010-01-01 00:00:00", 1.0, 1, "account.2.csv"),
+        (10, "a", "2010-01-01 00:00:00", 7.5, 1, "account.10.csv"),
+        (11, "b", None, 3.0, 2, "account.1.csv"),
+        (11, "b", None, 3.0, 2, "account.1.csv"),
+        (12, "c", "bad", 4.0, 2, "account.3.csv"),
+        (12, "c", "bad", None, 2, "account.3.csv"),
+        (13, None, None, None, None, "account.4.csv"),
+    ]
+    got = {r["account_id"]: (r["acct_balance"], r["src_file"]) for r in latest_accounts(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {10: (7.5, "account.10.csv"), 11: (3.0, "account.1.csv"), 12: (4.0, "account.3.csv"),
+                   13: (None, "account.4.csv")}
