@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from ledgerlake import schemas
 from ledgerlake.functions.text import full_name
-from ledgerlake.jobs.inputs import curated
+from ledgerlake.jobs.inputs import curated, raw
 from ledgerlake.operators.aggregates import last_activity, latest_by_code
 from ledgerlake.plans import duckdb_sql as dq
 from ledgerlake.plans import reports
+from ledgerlake.plans.curation import latest_accounts
 from ledgerlake.session import new_work_dir
 from ledgerlake.sources.sinks import read_csv, write_csv, write_parquet
 
@@ -44,6 +45,13 @@ def report_monthly_balance_movement(spark: SparkSession, source_dir: str) -> Dat
     return reports.monthly_movement(curated(spark, source_dir).transactions)
 
 
+def customer_monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer and calendar month, the code totals over the customer's accounts (latest owners)."""
+    c = curated(spark, source_dir)
+    latest = latest_accounts(raw(spark, source_dir, "raw_account"))
+    return reports.customer_monthly_totals(c.transactions, latest)
+
+
 def account_month_code_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per account id and month of year, the four code totals before any join."""
     return reports.account_month_totals(curated(spark, source_dir).transactions)

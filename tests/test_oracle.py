@@ -15,6 +15,7 @@ CASES = [
     (reports.report_latest_by_type, report_plans.LATEST_BY_TYPE_SQL),
     (reports.report_latest_balance, report_plans.LATEST_BALANCE_SQL),
     (reports.report_monthly_balance_movement, report_plans.MONTHLY_MOVEMENT_SQL),
+    (reports.customer_monthly_totals, report_plans.CUSTOMER_MONTHLY_TOTALS_SQL),
     (reports.report_monthly_totals_by_year, report_plans.MONTHLY_TOTALS_BY_YEAR_SQL),
     (reports.report_monthly_export, report_plans.MONTHLY_EXPORT_SQL),
     (reports.report_period_totals, report_plans.PERIOD_TOTALS_SQL),
@@ -111,7 +112,7 @@ ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "merge_backfill_transactions", "resolve_choice", "duplicate_transaction_ids", "customer_key_conflicts",
     "reconcile_backfill_overlap", "orphan_transactions", "udf_text_date_parts", "sink_csv_header",
     "report_monthly_balance_movement", "backfill_duplicate_lines", "landing_file_periods",
-    "latest_account_snapshot",
+    "latest_account_snapshot", "customer_monthly_totals",
 }]
 
 
