@@ -15,6 +15,7 @@ from ledgerlake.operators.profile import rows_per_value
 from ledgerlake.plans import curation, reports
 from ledgerlake.plans import duckdb_sql as dq
 from ledgerlake.session import new_work_dir
+from ledgerlake.sources.readers import source_file_number
 
 D, C, L, S = schemas.DEBIT, schemas.CREDIT, schemas.LATE_FEE, schemas.SERVICE_CHARGE
 RAW_TABLES = ("raw_customer", "raw_account", "raw_transactions", "raw_tran_files")
@@ -132,6 +133,14 @@ def backfill_duplicate_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.repeated_lines(lines, list(schemas.POSITIONAL_COLUMNS))
 
 
+def late_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Postings that landed after later postings of their account, with the earlier files' latest time."""
+    rows = curation.curated_transactions(raw(spark, source_dir, "raw_transactions"), carry=("src_file",))
+    numbered = rows.withColumn("file_n", source_file_number("src_file"))
+    late = quality.late_postings(numbered)
+    return late.select("tran_id", "acct_id", "tran_date", "src_file", "file_n", "prior_latest")
+
+
 def customer_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer ids that arrive with more than one name."""
     return quality.name_conflicts(raw(spark, source_dir, "raw_customer", False))
@@ -288,6 +297,20 @@ WINDOW line AS (PARTITION BY col0, col1, col2, col3, col4)
 QUALIFY sum(copies_in_file) OVER line >= 2
 """
 
+LATE_POSTINGS_SQL = f"""
+WITH numbered AS (
+  SELECT tran_id, acct_id, ts AS tran_date, src_file,
+         TRY_CAST(regexp_extract(src_file, '\\.(\\d+)\\.csv$', 1) AS BIGINT) AS file_n
+  FROM (SELECT *, {dq.ledger_timestamp('tran_date')} AS ts FROM raw_transactions)
+  WHERE acct_id IS NOT NULL AND ts IS NOT NULL
+)
+SELECT * FROM (
+  SELECT t.tran_id, t.acct_id, t.tran_date, t.src_file, t.file_n,
+         (SELECT max(e.tran_date) FROM numbered e WHERE e.acct_id = t.acct_id AND e.file_n < t.file_n) AS prior_latest
+  FROM numbered t WHERE t.file_n IS NOT NULL
+) WHERE tran_date < prior_latest
+"""
+
 CUSTOMER_KEY_CONFLICTS_SQL = """
 SELECT customer_id, count(DISTINCT (first_name, last_name)) AS versions, count(*) AS rows
 FROM raw_customer GROUP BY customer_id HAVING count(DISTINCT (first_name, last_name)) >= 2

@@ -145,3 +145,17 @@ def test_latest_accounts_take_the_latest_file_then_largest_balance(spark):
     got = {r["account_id"]: (r["acct_balance"], r["src_file"]) for r in latest_accounts(spark.createDataFrame(rows, schema)).collect()}
     assert got == {10: (7.5, "account.10.csv"), 11: (3.0, "account.1.csv"), 12: (4.0, "account.3.csv"),
                    13: (None, "account.4.csv")}
+
+
+def test_late_postings_compare_with_earlier_files_of_the_account(spark):
+    t = dt.datetime
+    # Made-up postings of two accounts over three landing files: account 10 gets
+    # an older posting in file 3 (late), and one equal to the earlier latest (not late).
+    rows = [
+        (1, 10, t(2017, 4, 5), 1), (2, 10, t(2017, 4, 9), 2), (3, 10, t(2017, 4, 1), 3),
+        (4, 10, t(2017, 4, 9), 3), (5, 11, t(2017, 1, 1), 3), (6, 11, t(2016, 1, 1), 3),
+        (7, None, t(2010, 1, 1), 3), (8, 10, None, 3),
+    ]
+    schema = "tran_id long, acct_id long, tran_date timestamp_ntz, file_n long"
+    got = {r["tran_id"]: r["prior_latest"] for r in quality.late_postings(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {3: t(2017, 4, 9)}
