@@ -141,6 +141,12 @@ def late_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     return late.select("tran_id", "acct_id", "tran_date", "src_file", "file_n", "prior_latest")
 
 
+def account_posting_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts (latest snapshot) whose postings start before their opening time, with counts."""
+    accounts = curation.latest_accounts(raw(spark, source_dir, "raw_account"))
+    return quality.postings_before_opening(curated(spark, source_dir).transactions, accounts)
+
+
 def customer_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer ids that arrive with more than one name."""
     return quality.name_conflicts(raw(spark, source_dir, "raw_customer", False))
@@ -311,6 +317,24 @@ SELECT * FROM (
 ) WHERE tran_date < prior_latest
 """
 
+ACCOUNT_POSTING_GAPS_SQL = f"""
+WITH {dq.CURATED_TRANSACTIONS},
+opened AS (
+  SELECT account_id, acct_open_date FROM (
+    SELECT account_id, {dq.ledger_timestamp('acct_open_date')} AS acct_open_date, row_number() OVER (
+           PARTITION BY account_id
+           ORDER BY TRY_CAST(regexp_extract(src_file, '\\.(\\d+)\\.csv$', 1) AS BIGINT) DESC NULLS LAST,
+           acct_balance DESC NULLS LAST, account_name ASC NULLS FIRST,
+           {dq.ledger_timestamp('acct_open_date')} ASC NULLS FIRST, customer_id ASC NULLS FIRST) AS r
+    FROM raw_account)
+  WHERE r = 1 AND acct_open_date IS NOT NULL
+)
+SELECT t.acct_id, o.acct_open_date, count(*) AS early_postings, min(t.tran_date) AS first_posting
+FROM curated_transactions t JOIN opened o ON t.acct_id = o.account_id
+WHERE t.tran_date < o.acct_open_date
+GROUP BY 1, 2
+"""
+
 CUSTOMER_KEY_CONFLICTS_SQL = """
 SELECT customer_id, count(DISTINCT (first_name, last_name)) AS versions, count(*) AS rows
 FROM raw_customer GROUP BY customer_id HAVING count(DISTINCT (first_name, last_name)) >= 2

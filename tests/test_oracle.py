@@ -66,6 +66,7 @@ CASES = [
     (checks.duplicate_transaction_ids, checks.DUPLICATE_TRANSACTION_IDS_SQL),
     (checks.backfill_duplicate_lines, checks.BACKFILL_DUPLICATE_LINES_SQL),
     (checks.late_postings, checks.LATE_POSTINGS_SQL),
+    (checks.account_posting_gaps, checks.ACCOUNT_POSTING_GAPS_SQL),
     (checks.customer_key_conflicts, checks.CUSTOMER_KEY_CONFLICTS_SQL),
     (checks.reconcile_backfill_overlap, checks.BACKFILL_AGREEMENT_SQL),
     (checks.top_active_accounts, checks.TOP_ACTIVE_ACCOUNTS_SQL),
@@ -114,7 +115,7 @@ ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "reconcile_backfill_overlap", "orphan_transactions", "udf_text_date_parts", "sink_csv_header",
     "report_monthly_balance_movement", "backfill_duplicate_lines", "landing_file_periods",
     "latest_account_snapshot", "customer_monthly_totals",
-    "late_postings",
+    "late_postings", "account_posting_gaps",
 }]
 
 

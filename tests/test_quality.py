@@ -159,3 +159,19 @@ def test_late_postings_compare_with_earlier_files_of_the_account(spark):
     schema = "tran_id long, acct_id long, tran_date timestamp_ntz, file_n long"
     got = {r["tran_id"]: r["prior_latest"] for r in quality.late_postings(spark.createDataFrame(rows, schema)).collect()}
     assert got == {3: t(2017, 4, 9)}
+
+
+def test_postings_before_opening(spark):
+    t = dt.datetime
+    # Made-up accounts and postings: account 10 has two postings before it opened,
+    # account 11 none, account 12 has no opening time.
+    accounts = spark.createDataFrame(
+        [(10, t(2017, 4, 3)), (11, t(2010, 1, 1)), (12, None)], "account_id long, acct_open_date timestamp_ntz"
+    )
+    postings = spark.createDataFrame(
+        [(10, t(2017, 4, 1)), (10, t(2017, 4, 2)), (10, t(2017, 4, 3)), (11, t(2017, 1, 1)), (12, t(2000, 1, 1)),
+         (10, None), (None, t(2000, 1, 1))],
+        "acct_id long, tran_date timestamp_ntz",
+    )
+    got = [tuple(r) for r in quality.postings_before_opening(postings, accounts).collect()]
+    assert got == [(10, t(2017, 4, 3), 2, t(2017, 4, 1))]
