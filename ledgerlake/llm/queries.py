@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import line_dedup, quality_rules, sharding
+from ledgerlake.llm import best_fit_packing, line_dedup, piece_encoding, quality_rules, sharding
 from ledgerlake.llm.ranks import numbered
 from ledgerlake.session import new_work_dir, table_path
 
@@ -23,6 +25,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def tokenizer_file(name: str) -> str:
+    """Path of a public tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document the measures of its text and whether the rule cascade keeps it."""
     return quality_rules.judged(documents(spark, sf_dir))
@@ -61,3 +68,14 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's pieces and their places in training sequences of 2048 tokens."""
+    pieces = best_fit_packing.tokenized_pieces(documents(spark, sf_dir), tokenizer_file("word_bpe_49k.json"))
+    return best_fit_packing.packed(stored(pieces, "token-pieces"))
+
+
+def piece_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document encoded to pieces and decoded again, as digests."""
+    return piece_encoding.round_trip_digests(documents(spark, sf_dir), tokenizer_file("piece_bpe_32k.model"))
