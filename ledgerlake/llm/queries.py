@@ -7,11 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import best_fit_packing, line_dedup, piece_encoding, quality_rules, sharding
+from ledgerlake.llm import (
+    best_fit_packing,
+    line_dedup,
+    piece_encoding,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    toxicity,
+)
+from ledgerlake.llm.labelled import fold, labelled_texts
 from ledgerlake.llm.ranks import numbered
 from ledgerlake.session import new_work_dir, table_path
 
 SHARDS = 24
+TOXIC = 0.7
+GOOD = 0.3
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -30,6 +41,35 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _labelled_scores(scores: DataFrame, folds: int, held_out: int, threshold: float) -> DataFrame:
+    return scores.select(
+        "doc_id",
+        (fold(folds) == held_out).alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+    )
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> toxicity.Model:
+    """Fit on the labelled documents of two folds out of three."""
+    labels = spark.read.parquet(table_path(sf_dir, "labels"))
+    sample = labelled_texts(docs, labels, "toxic", fold(3) != 1, toxicity.Training.max_rows)
+    return toxicity.trained(sample)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability of being toxic; one fold of three is held out from training."""
+    docs = documents(spark, sf_dir)
+    return _labelled_scores(toxicity.scored(docs, toxicity_model(spark, docs, sf_dir)), 3, 1, TOXIC)
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability of good quality; one fold of five is held out from training."""
+    docs, labels = documents(spark, sf_dir), spark.read.parquet(table_path(sf_dir, "labels"))
+    sample = labelled_texts(docs, labels, "quality", fold(5) != 0, quality_classifier.Training.max_rows)
+    return _labelled_scores(quality_classifier.scored(docs, quality_classifier.trained(sample)), 5, 0, GOOD)
+
+
 def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document the measures of its text and whether the rule cascade keeps it."""
     return quality_rules.judged(documents(spark, sf_dir))
