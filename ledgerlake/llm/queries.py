@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm import (
     best_fit_packing,
     line_dedup,
+    ngram_join,
     piece_encoding,
     quality_classifier,
     quality_rules,
@@ -18,7 +19,8 @@ from ledgerlake.llm import (
 )
 from ledgerlake.llm.labelled import fold, labelled_texts
 from ledgerlake.llm.ranks import numbered
-from ledgerlake.session import new_work_dir, table_path
+from ledgerlake.llm.storage import stored
+from ledgerlake.session import table_path
 
 SHARDS = 24
 TOXIC = 0.7
@@ -29,13 +31,6 @@ def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(sf_dir, "documents")).select("doc_id", "text")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once to the shared work folder and read back, so later steps do not compute it again."""
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def tokenizer_file(name: str) -> str:
     """Path of a public tokenizer's file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -119,3 +114,8 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def piece_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document encoded to pieces and decoded again, as digests."""
     return piece_encoding.round_trip_digests(documents(spark, sf_dir), tokenizer_file("piece_bpe_32k.model"))
+
+
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document the number of its word shingles and the smallest document that near-duplicate links reach."""
+    return ngram_join.components(documents(spark, sf_dir))
