@@ -22,6 +22,8 @@ from ledgerlake.llm.expressions import SPACE, let, words_of
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW = 8
+# A word that comes at least five times in a row.
+STUTTER = r"(?<!\S)(\S++)(?:\s+\1(?!\S)){4,}"
 
 
 @dataclass(frozen=True)
@@ -35,8 +37,9 @@ class Rule:
 # Shares are per word, so they hold for a text of any length.
 RULES: tuple[Rule, ...] = (
     Rule("symbols", lambda text, m: m["n_symbols"] * 10 > m["n_words"]),
-    Rule("repeated_lines", lambda text, m: m["n_dup_lines"] * 10 > m["n_lines"] * 3),
+    Rule("repeated_lines", lambda text, m: m["n_dup_lines"] * 10 > m["n_lines"] * 6),
     Rule("word_length", lambda text, m: (m["word_chars"] < m["n_words"] * 2) | (m["word_chars"] > m["n_words"] * 15)),
+    Rule("stuttering", lambda text, m: F.regexp_count(text, F.lit(STUTTER)) * 20 > m["n_words"]),
     Rule("exclamations", lambda text, m: F.regexp_count(text, F.lit("!")) * 10 > m["n_words"]),
     Rule("capitals", lambda text, m: F.regexp_count(text, F.lit(r"\p{Lu}")) * 10 > m["word_chars"] * 3),
     Rule("few_letters", lambda text, m: F.regexp_count(text, F.lit(r"\p{L}")) * 10 < m["word_chars"] * 6),
