@@ -27,6 +27,7 @@ from ledgerlake.llm.words import text_slices
 
 BEGINNINGS = (4, 5, 6, 7, 8)
 SLICE_BYTES = 2_000_000
+LEAST_RATIO = 20  # how much more often than in clean texts a voter's term occurs in toxic ones
 # Punctuation around a word: " ' ( ) , . : ; ! ? [ ]
 _MARKS = np.zeros(256, bool)
 _MARKS[list(b"\"'(),.:;!?[]")] = True
@@ -89,7 +90,7 @@ def _voters(sets: list[np.ndarray], toxic: np.ndarray, most: int) -> np.ndarray:
     share = toxic.mean()
     both = yes + no
     gain = 2 * (yes * np.log(np.maximum(yes, 1e-9) / (both * share)) + no * np.log(np.maximum(no, 1e-9) / (both * (1 - share))))
-    good = np.flatnonzero((yes > 20 * no * share / (1 - share)) & (gain > 2 * np.log(len(every))))
+    good = np.flatnonzero((yes > LEAST_RATIO * no * share / (1 - share)) & (gain > 2 * np.log(len(every)) + 8))
     return np.sort(every[good[np.argsort(-gain[good], kind="stable")[:most]]])
 
 
@@ -99,14 +100,17 @@ def _posterior(votes: np.ndarray, iterations: int) -> np.ndarray:
     centred = votes - votes.mean(0)
     scale = np.sqrt((centred**2).sum(0)) + 1e-9
     weight = 1 / np.maximum(((centred.T @ centred) / np.outer(scale, scale) > 0.8).sum(1), 1)
-    belief = np.where(votes.any(1), 0.9, 0.05)
+    # A voter without its term abstains; one more voter speaks for clean where nobody else speaks.
+    quiet = ~votes.any(1)
+    belief = np.where(quiet, 0.05, 0.9)
     for _ in range(iterations):
         prior = np.clip(belief.mean(), 0.001, 0.999)
         speaks = [(share @ votes + 0.01) / (share.sum() + 1) for share in (belief, 1 - belief)]
-        speaks = [np.clip(s, 1e-5, 1 - 1e-5) for s in speaks]
-        heard = votes @ (weight * np.log(speaks[0] / speaks[1]))
-        silent = (1 - votes) @ (weight * np.log((1 - speaks[0]) / (1 - speaks[1])))
-        belief = 1 / (1 + np.exp(-np.clip(np.log(prior / (1 - prior)) + heard + silent, -30, 30)))
+        silent = [(share @ quiet + 0.01) / (share.sum() + 1) for share in (belief, 1 - belief)]
+        # Mined voters are that much rarer in clean texts; without this the classes could settle on two kinds of insult.
+        ratio = np.maximum(speaks[0] / speaks[1], LEAST_RATIO)
+        heard = votes @ (weight * np.log(ratio)) - quiet * np.log(max(silent[1] / silent[0], LEAST_RATIO))
+        belief = 1 / (1 + np.exp(-np.clip(np.log(prior / (1 - prior)) + heard, -30, 30)))
     return belief
 
 
