@@ -70,7 +70,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 
 
 def index_entries(own: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The entries under which a set of sorted shingle hashes is indexed; ``common`` lists very common shingles."""
+    """The entries under which a set of sorted shingle hashes is indexed; ``common`` lists very common shingles, sorted."""
     size, found = len(own), []
     if size < 4:
         return np.zeros(0, "uint64")  # a different set cannot be similar enough
@@ -80,7 +80,7 @@ def index_entries(own: np.ndarray, common: np.ndarray) -> np.ndarray:
         found.append(mixed(np.concatenate([whole, whole - spread])))
     if size >= SMALLEST_BAND:
         band = (size // SMALLEST_BAND).bit_length() - 1
-        rare = ~np.isin(own, common) if len(common) else np.ones(size, bool)
+        rare = common[np.minimum(np.searchsorted(common, own), len(common) - 1)] != own if len(common) else np.ones(size, bool)
         for low in (SMALLEST_BAND << band, SMALLEST_BAND << band + 1):
             largest = min(size * 5 // 4, 2 * low - 1)  # of the partners in this band
             if largest < low:
