@@ -55,7 +55,7 @@ class WordTokens:
     ranks; all other words go through the ``tokenizers`` library.
     """
 
-    MAX_WORDS = 1_000_000
+    MAX_WORDS = 250_000
 
     def __init__(self, tokenizer_json: str):
         import tiktoken

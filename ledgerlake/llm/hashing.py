@@ -58,7 +58,7 @@ class HashedWords:
         after[:-1] = ~dark
         after[self.text_starts] = True
         self.ends = np.flatnonzero(dark & after[1:]) + 1
-        size = 1 << max(21, int(len(data)).bit_length())
+        size = 1 << max(20, int(len(data)).bit_length())
         powers, self._inverse = _powers(size)
         self._sums = np.zeros(len(data) + 1, "uint64")
         np.cumsum((_LOWER_VALUES if lower else _BYTE_VALUES)[data] * powers[: len(data)], out=self._sums[1:])

@@ -38,7 +38,7 @@ from ledgerlake.llm.hashing import HashedWords, mixed, shingles
 from ledgerlake.llm.storage import stored
 from ledgerlake.llm.words import text_slices
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 SMALLEST_BAND = 8
 SAMPLE_ROWS = 10_000
 COMMON_IN_SAMPLE = 5

@@ -25,7 +25,7 @@ from ledgerlake.llm.words import text_slices
 
 BITS = 16
 REPEATED = 0  # the bucket of a word that equals the word before it
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 
 @dataclass(frozen=True)

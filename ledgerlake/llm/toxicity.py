@@ -26,7 +26,7 @@ from ledgerlake.llm.hashing import HashedWords, shingles
 from ledgerlake.llm.words import text_slices
 
 BEGINNINGS = (4, 5, 6, 7, 8)
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 LEAST_RATIO = 20  # how much more often than in clean texts a voter's term occurs in toxic ones
 # Punctuation around a word: " ' ( ) , . : ; ! ? [ ]
 _MARKS = np.zeros(256, bool)
