@@ -14,8 +14,6 @@ from ledgerlake.plans import duckdb_sql as dq
 from ledgerlake.session import new_work_dir
 from ledgerlake.sources.catalog import create_or_replace_view, ensure_database, register_parquet_table
 
-# Database holding the registered curated tables and the published views.
-DATABASE = "banking"
 REPORT_VIEWS = {
     "uc1_view": reports.MONTHLY_TOTALS_VIEW,
     "uc2_view": reports.LATEST_BY_TYPE_VIEW,
@@ -42,7 +40,12 @@ def write_curated_tables(spark: SparkSession, source_dir: str) -> CuratedTables:
     return CuratedTables(root, f"{root}/transactions", f"{root}/accounts", f"{root}/customers")
 
 
-def register_tables(spark: SparkSession, tables: CuratedTables, database: str = DATABASE) -> dict[str, DataFrame]:
+def own_database(tables: CuratedTables) -> str:
+    """A database name that belongs to these tables alone, so that runs never redirect each other's tables."""
+    return "banking_" + tables.root.rpartition("-")[2]
+
+
+def register_tables(spark: SparkSession, tables: CuratedTables, database: str) -> dict[str, DataFrame]:
     """Register the curated tables by name, recovering the partitions of ``transactions``."""
     ensure_database(spark, database, f"{tables.root}/{database}.db")
     return {
@@ -67,17 +70,19 @@ def _counts(named: dict[str, DataFrame], label: str) -> DataFrame:
 
 def register_curated_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Register the three curated tables by name and count the rows each shows when read by name."""
-    named = register_tables(spark, write_curated_tables(spark, source_dir))
+    tables = write_curated_tables(spark, source_dir)
+    named = register_tables(spark, tables, own_database(tables))
     return _counts(named, "table_name")
 
 
 def scan_curated_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read the curated, partitioned transactions table by name, partitions recovered first."""
-    named = register_tables(spark, write_curated_tables(spark, source_dir))
+    tables = write_curated_tables(spark, source_dir)
+    named = register_tables(spark, tables, own_database(tables))
     return named["transactions"].select(*schemas.CURATED_TRANSACTIONS.fieldNames())
 
 
-def publish_views(spark: SparkSession, database: str = DATABASE) -> dict[str, DataFrame]:
+def publish_views(spark: SparkSession, database: str) -> dict[str, DataFrame]:
     """Create or replace the three report views over the registered tables of ``database``."""
     names = {t: f"`{database}`.`{t}`" for t in ("transactions", "accounts", "customers")}
     for view, text in REPORT_VIEWS.items():
@@ -87,9 +92,11 @@ def publish_views(spark: SparkSession, database: str = DATABASE) -> dict[str, Da
 
 def publish_report_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the reports as stored views (twice, to show replacement) and count the rows of each."""
-    register_tables(spark, write_curated_tables(spark, source_dir))
-    publish_views(spark)
-    views = publish_views(spark)
+    tables = write_curated_tables(spark, source_dir)
+    database = own_database(tables)
+    register_tables(spark, tables, database)
+    publish_views(spark, database)
+    views = publish_views(spark, database)
     return _counts(views, "view_name")
 
 

@@ -144,7 +144,8 @@ def late_postings(spark: SparkSession, source_dir: str) -> DataFrame:
 def account_posting_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts (latest snapshot) whose postings start before their opening time, with counts."""
     accounts = curation.latest_accounts(raw(spark, source_dir, "raw_account"))
-    return quality.postings_before_opening(curated(spark, source_dir).transactions, accounts)
+    postings = curation.deduplicated_transactions(raw(spark, source_dir, "raw_transactions"))
+    return quality.postings_before_opening(postings, accounts)
 
 
 def customer_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -318,7 +319,7 @@ SELECT * FROM (
 """
 
 ACCOUNT_POSTING_GAPS_SQL = f"""
-WITH {dq.CURATED_TRANSACTIONS},
+WITH {dq.LATEST_TRANSACTIONS},
 opened AS (
   SELECT account_id, acct_open_date FROM (
     SELECT account_id, {dq.ledger_timestamp('acct_open_date')} AS acct_open_date, row_number() OVER (

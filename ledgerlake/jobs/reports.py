@@ -11,7 +11,7 @@ from ledgerlake.jobs.inputs import curated, raw
 from ledgerlake.operators.aggregates import last_activity, latest_by_code
 from ledgerlake.plans import duckdb_sql as dq
 from ledgerlake.plans import reports
-from ledgerlake.plans.curation import latest_accounts
+from ledgerlake.plans.curation import deduplicated_transactions, latest_accounts
 from ledgerlake.session import new_work_dir
 from ledgerlake.sources.sinks import read_csv, write_csv, write_parquet
 
@@ -42,14 +42,13 @@ def report_latest_balance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_monthly_balance_movement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per account and calendar month, the code totals, net balance movement and running net."""
-    return reports.monthly_movement(curated(spark, source_dir).transactions)
+    return reports.monthly_movement(deduplicated_transactions(raw(spark, source_dir, "raw_transactions")))
 
 
 def customer_monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer and calendar month, the code totals over the customer's accounts (latest owners)."""
-    c = curated(spark, source_dir)
-    latest = latest_accounts(raw(spark, source_dir, "raw_account"))
-    return reports.customer_monthly_totals(c.transactions, latest)
+    postings = deduplicated_transactions(raw(spark, source_dir, "raw_transactions"))
+    return reports.customer_monthly_totals(postings, latest_accounts(raw(spark, source_dir, "raw_account")))
 
 
 def account_month_code_totals(spark: SparkSession, source_dir: str) -> DataFrame:

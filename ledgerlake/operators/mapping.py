@@ -113,11 +113,14 @@ KINDS = ("long", "double", "string")
 
 
 def value_kind(c: Column) -> Column:
-    """The first kind a text value fits: ``long``, ``double`` or ``string``; NULL for NULL."""
+    """The first kind a text value fits: ``long``, ``double`` or ``string``; NULL for NULL.
+
+    A whole number too large for a long is a double.
+    """
     t = trim_space(c)
     return (
         F.when(c.isNull(), F.lit(None))
-        .when(F.regexp_like(t, F.lit(INTEGER_PATTERN)), F.lit("long"))
+        .when(F.regexp_like(t, F.lit(INTEGER_PATTERN)) & parse_long(c).isNotNull(), F.lit("long"))
         .when(F.regexp_like(t, F.lit(DECIMAL_PATTERN)), F.lit("double"))
         .otherwise(F.lit("string"))
     )

@@ -149,13 +149,12 @@ def curate_backfill_files(
 def reload_period(raw: DataFrame, path: str, year: int | str, month: int | str) -> None:
     """Re-curate one ``Year``/``Month`` from the raw feed, replacing only that partition.
 
-    Dynamic partition overwrite replaces the folders present in the output;
-    every other partition, the NULL partition included, keeps its files.
+    Only the period's folder is overwritten, also when the feed has no rows left
+    for it; every other partition, the NULL partition included, keeps its files.
     """
-    period = curated_transactions(raw).where(
-        (F.col("Year") == int(str(year))) & (F.col("Month") == int(str(month)))
-    )
-    write_parquet(period, path, "overwrite", partition_by=schemas.PARTITION_COLUMNS, dynamic_overwrite=True)
+    year, month = int(str(year)), int(str(month))
+    period = curated_transactions(raw).where((F.col("Year") == year) & (F.col("Month") == month))
+    write_parquet(period.drop("Year", "Month"), f"{path.rstrip('/')}/Year={year}/Month={month}", "overwrite")
 
 
 def landing_file_periods(raw: DataFrame) -> DataFrame:

@@ -64,6 +64,17 @@ curated_transactions AS (
   FROM (SELECT *, {ledger_timestamp('tran_date')} AS ts FROM raw_transactions)
 )"""
 
+# The same, with re-sent and corrected postings reduced to the copy of the latest landing file.
+LATEST_TRANSACTIONS = f"""
+curated_transactions AS (
+  SELECT tran_id, acct_id, tran_code, ts AS tran_date, tran_amount,
+         CAST(year(ts) AS INTEGER) AS "Year", CAST(month(ts) AS INTEGER) AS "Month"
+  FROM (SELECT *, {ledger_timestamp('tran_date')} AS ts FROM raw_transactions)
+  QUALIFY row_number() OVER (PARTITION BY tran_id
+    ORDER BY TRY_CAST(regexp_extract(src_file, '\\.(\\d+)\\.csv$', 1) AS BIGINT) DESC NULLS LAST,
+    tran_amount DESC NULLS LAST, acct_id ASC NULLS FIRST, tran_code ASC NULLS FIRST, ts ASC NULLS FIRST) = 1
+)"""
+
 CURATED_ACCOUNTS = f"""
 curated_accounts AS (
   SELECT account_id, account_name, {ledger_timestamp('acct_open_date')} AS acct_open_date,

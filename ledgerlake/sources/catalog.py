@@ -26,6 +26,14 @@ def ensure_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
 
+def _drop_external(spark: SparkSession, name: str) -> None:
+    """Forget table ``name`` if it exists; its files stay. A managed table, whose files would go, is refused."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table: registering over it would delete its data")
+        spark.sql(f"DROP TABLE {_quote(name)}")
+
+
 def register_csv_table(
     spark: SparkSession,
     name: str,
@@ -36,7 +44,7 @@ def register_csv_table(
     """Register headerless CSV files as table ``name`` with a declared schema, and read it."""
     opts = {"header": "false", "sep": ",", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     opts.update(options or {})
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    _drop_external(spark, name)
     spark.catalog.createTable(name, path=path, source="csv", schema=schema, **opts)
     return spark.table(name)
 
@@ -53,7 +61,7 @@ def register_parquet_table(
     Partition columns keep their declared types (int, not text), and the
     NULL partition is visible.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    _drop_external(spark, name)
     partitioned = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE {_quote(name)} ({_ddl(schema)}) USING parquet{partitioned} LOCATION '{path}'")
     if partition_by:
