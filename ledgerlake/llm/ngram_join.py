@@ -3,14 +3,17 @@
 A document is the set of its distinct five-word shingles. Two sets of sizes x and
 y that link differ in at most (x + y) / 9 shingles, which gives an exact filter:
 
-* The universe of shingles is cut into segments by hash. Every differing shingle
-  spoils one segment, so among any (x + y) / 9 + 1 segments that a set fills, one
-  has the same content in both sets. A set is indexed under that many segment
-  contents. The number of segments follows the set's size band; a set near the
-  upper end of its band is indexed for the next band too.
-* Which segments are indexed is a matter of cost: those that hold only very common
-  shingles, estimated on a sample, come last. Both sets of a pair order equal
+* The universe of shingles is cut into segments. Every differing shingle spoils one
+  segment, so among any (x + y) / 9 + 1 segments that a set fills, one has the same
+  content in both sets. A set is indexed under that many segment contents.
+* Segments are allotted by cost. Shingles that many documents share, estimated on a
+  sample, are hashed into as many segments as the set's size band has shingles; a set
+  near the upper end of its band is indexed for the next band too. Every other shingle
+  is a segment of its own, and those come first. Both sets of a pair order equal
   contents alike, so the guarantee holds whatever the estimate says.
+* No shingle that a set lists before the first entry it shares with another set is in
+  both. Where the shingles after it are too few for a link, the sets are not compared
+  under that entry, so documents with only a common passage in common cost little.
 * Sets of at most eight shingles differ in one shingle at most: they are indexed
   whole and with each one shingle left out.
 
@@ -69,30 +72,39 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, n_shingles long, node long")
 
 
-def index_entries(own: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The entries under which a set of sorted shingle hashes is indexed; ``common`` lists very common shingles, sorted."""
-    size, found = len(own), []
+def index_entries(own: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The entries under which a set of sorted shingle hashes is indexed, and how many shingles it lists before each.
+
+    ``common`` lists very common shingles, sorted.
+    """
+    size = len(own)
+    found, before = [np.zeros(0, "uint64")], [np.zeros(0, "int32")]
     if size < 4:
-        return np.zeros(0, "uint64")  # a different set cannot be similar enough
-    spread = mixed(own)
+        return found[0], before[0]  # a different set cannot be similar enough
     if size <= SMALLEST_BAND:
+        spread = mixed(own)
         whole = spread.sum(keepdims=True)
         found.append(mixed(np.concatenate([whole, whole - spread])))
+        before.append(np.zeros(size + 1, "int32"))
     if size >= SMALLEST_BAND:
+        frequent = common[np.minimum(np.searchsorted(common, own), len(common) - 1)] == own if len(common) else np.zeros(size, bool)
+        alone = own[~frequent]
+        listed = alone[: size // 5 + 1]
+        found.append(mixed(listed))
+        before.append(np.arange(len(listed), dtype="int32"))
+        shared = own[frequent]
         band = (size // SMALLEST_BAND).bit_length() - 1
-        rare = common[np.minimum(np.searchsorted(common, own), len(common) - 1)] != own if len(common) else np.ones(size, bool)
         for low in (SMALLEST_BAND << band, SMALLEST_BAND << band + 1):
             largest = min(size * 5 // 4, 2 * low - 1)  # of the partners in this band
-            if largest < low:
+            needed = (size + largest) // 9 + 1 - len(alone)
+            if largest < low or needed <= 0 or len(alone) > size // 5 or not len(shared):
                 continue
-            needed = (size + largest) // 9 + 1
-            segment = (own >> np.uint64(32)) * np.uint64(max(low, 64)) >> np.uint64(32)
+            segment = (shared >> np.uint64(32)) * np.uint64(max(low, 64)) >> np.uint64(32)
             starts = np.concatenate([[0], np.flatnonzero(segment[1:] != segment[:-1]) + 1])
-            content = mixed(np.add.reduceat(spread, starts) + segment[starts] + np.uint64(low << 32))
-            if not rare.all():
-                content = content[np.argsort(~np.logical_or.reduceat(rare, starts), kind="stable")]
-            found.append(content[:needed])
-    return np.concatenate(found)
+            content = mixed(np.add.reduceat(mixed(shared), starts) + segment[starts] + np.uint64(low << 32))[:needed]
+            found.append(content)
+            before.append(np.full(len(content), len(alone), "int32"))
+    return np.concatenate(found), np.concatenate(before)
 
 
 def common_shingles(docs: DataFrame) -> np.ndarray:
@@ -111,30 +123,32 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
 
 
 def shared_entries(docs: DataFrame) -> DataFrame:
-    """(``entry``, ``node``, ``size``) of all index entries under which more than one set is listed."""
+    """(``entry``, ``node``, ``size``, ``before``) of all index entries under which more than one set is listed."""
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within the task
         for batch in text_slices(batches, SLICE_BYTES):
-            keys, nodes, sizes = [], [], []
+            keys, before, nodes, sizes = [], [], [], []
             for own in _texts(batch):
                 if len(own) < 4 or (node := _node(own)) in seen:
                     continue
                 seen.add(node)
-                keys.append(index_entries(own, common.value))
+                entry, earlier = index_entries(own, common.value)
+                keys.append(entry)
+                before.append(earlier)
                 nodes.append(node)
                 sizes.append(len(own))
             if nodes:
                 times = [len(k) for k in keys]
                 columns = [np.concatenate(keys).view("int64"), np.repeat(np.array(nodes, "int64"), times)]
-                columns.append(np.repeat(np.array(sizes, "int32"), times))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["entry", "node", "size"])
+                columns += [np.repeat(np.array(sizes, "int32"), times), np.concatenate(before)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["entry", "node", "size", "before"])
 
-    listed = docs.select("text").mapInArrow(entries, "entry long, node long, size int")
+    listed = docs.select("text").mapInArrow(entries, "entry long, node long, size int, before int")
     same = Window.partitionBy("entry")
     shared = listed.select("*", F.min("node").over(same).alias("lo"), F.max("node").over(same).alias("hi"))
-    return shared.where("lo < hi").select("entry", "node", "size").distinct()
+    return shared.where("lo < hi").select("entry", "node", "size", "before").distinct()
 
 
 def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -153,27 +167,41 @@ def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text", "other").mapInArrow(compare, "a long, b long")
 
 
+def still_open(entries: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """The rows of ``entries``, with their ``component``, that may link with a row of another component.
+
+    Two sets link when they share 4 / 9 of the sum of their sizes; a partner has four fifths of a set's size at least.
+    """
+    if groups is None:
+        known = entries.withColumn("component", F.col("node"))
+    else:
+        known = entries.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    same = Window.partitionBy("entry")
+    partner = F.greatest(F.min("size").over(same), F.expr("int(size * 4 div 5)"))
+    able = known.withColumn("partner", partner).where("9 * (size - before) >= 4 * (size + partner)")
+    spans = able.select("*", F.min("component").over(same).alias("lo"), F.max("component").over(same).alias("hi"))
+    return spans.where("lo < hi").drop("partner", "lo", "hi")
+
+
 def node_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """(``node``, ``component``) of all sets that link with a different set."""
-    entries = stored(shared_entries(docs), "shared-entries")
-    firsts = sets.join(entries.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    place = F.row_number().over(Window.partitionBy("entry").orderBy("before", "node"))
+    entries = stored(shared_entries(docs).withColumn("place", place), "shared-entries")
+    waiting = stored(still_open(entries, None), "waiting-entries")
+    firsts = sets.join(waiting.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     texts = stored(docs.select("doc_id", "text").join(firsts, "doc_id").select("node", "text"), "compared-texts")
-    place = F.row_number().over(Window.partitionBy("entry").orderBy("node"))
-    waiting = stored(entries.withColumn("place", place), "waiting-entries")
     links = groups = None
     done, more = 0, 1
     while waiting.take(1):
         # Compare the next few sets of every entry with all later ones that are not yet in their component.
-        known = waiting.withColumn("component", F.col("node")) if groups is None else waiting.join(
-            groups, "node", "left"
-        ).withColumn("component", F.coalesce("component", "node"))
-        leaders = known.where(F.col("place") <= done + more).select(
-            "entry", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("place").alias("a_place"), F.col("component").alias("a_component")
+        leaders = waiting.where(F.col("place") <= done + more).select(
+            "entry", F.col("node").alias("a"), *[F.col(c).alias(f"a_{c}") for c in ("size", "before", "place", "component")]
         )
         pairs = (
-            known.join(leaders, "entry")
+            waiting.join(leaders, "entry")
             .where("place > a_place and component <> a_component")
             .where("5 * least(size, a_size) >= 4 * greatest(size, a_size)")
+            .where("9 * least(size - before, a_size - a_before) >= 4 * (size + a_size)")
             .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
             .distinct()
         )
@@ -181,12 +209,8 @@ def node_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
         links = found if links is None else links.union(found)
         groups = stored(connected_components(links), "groups")
         done, more = done + more, more * 4
-        # An entry is finished when its remaining sets are all in one component.
-        rest = waiting.where(F.col("place") > done).join(groups, "node", "left")
-        same = Window.partitionBy("entry")
-        label = F.coalesce("component", "node")
-        open_ = rest.select(*waiting.columns, F.min(label).over(same).alias("lo"), F.max(label).over(same).alias("hi"))
-        waiting = stored(open_.where("lo < hi").select(*waiting.columns), "waiting-entries")
+        rest = waiting.where(F.col("place") > done).drop("component")
+        waiting = stored(still_open(rest, groups), "waiting-entries")
     return groups if groups is not None else entries.select("node", F.col("node").alias("component")).limit(0)
 
 

@@ -139,7 +139,10 @@ def test_sets_at_the_similarity_limit_share_an_index_entry(size):
             other = np.unique(np.concatenate([own[rng.permutation(size)[lost:]], new]))
             common = own[::2]
             for listed in (none, common):
-                assert len(np.intersect1d(entries(own, listed), entries(other, listed)))
+                (one, before), (two, earlier) = entries(own, listed), entries(other, listed)
+                _, at, there = np.intersect1d(one, two, return_indices=True)
+                after = np.minimum(len(own) - before[at], len(other) - earlier[there])
+                assert (9 * after >= 4 * (len(own) + len(other))).any()
 
 
 def test_components_of_chains_and_hubs(spark):
