@@ -9,11 +9,6 @@ from pyspark.sql import functions as F
 
 from ledgerlake.session import shared_root
 
-# Largest number of distinct partition-key tuples whose bucket counts are
-# broadcast to the writers. Calendar partitions stay far below it.
-MAX_BROADCAST_GROUPS = 200_000
-
-
 def compact_sorted(df: DataFrame, files: int, order: Sequence[Column]) -> DataFrame:
     """Range-partition into ``files`` partitions and sort within each.
 
@@ -37,8 +32,9 @@ def narrow_to(df: DataFrame, partitions: int) -> DataFrame:
 def with_write_bucket(df: DataFrame, keys: Sequence[str], max_rows: int, name: str = "_bucket") -> DataFrame:
     """Append a bucket number that splits each key tuple into pieces of fewer than ``max_rows`` rows.
 
-    A first aggregate counts rows per key tuple (one row per output folder,
-    a bounded table). A tuple with at most ``max_rows`` rows keeps bucket 0;
+    ``keys`` must be calendar columns such as Year and Month: the bucket
+    counts, one row per output folder, are broadcast, and only the calendar
+    bounds their number. A first aggregate counts the rows per key tuple. A tuple with at most ``max_rows`` rows keeps bucket 0;
     a larger one is spread over ``ceil(rows / max_rows) + 1`` buckets by a
     hash of the whole row.
     """
@@ -50,11 +46,10 @@ def with_write_bucket(df: DataFrame, keys: Sequence[str], max_rows: int, name: s
         .alias("_buckets"),
     )
     # Store the small per-folder table once in the shared checkpoint folder,
-    # so the size check and the join below do not scan the input again.
+    # so the join below does not count the input again.
     shared_root(df.sparkSession)
     buckets = buckets.checkpoint(eager=True)
-    if buckets.count() <= MAX_BROADCAST_GROUPS:
-        buckets = F.broadcast(buckets)
+    buckets = F.broadcast(buckets)
     cond = [df[k].eqNullSafe(buckets[f"_k{i}"]) for i, k in enumerate(keys)]
     joined = df.join(buckets, cond, "inner")
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_buckets"))

@@ -19,6 +19,12 @@ from ledgerlake.sources.files import list_files, rename
 # string stay distinct after a round trip (the usual ``\N`` convention).
 CSV_NULL_TOKEN = "\\N"
 
+
+def _texts_replaced(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    texts = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.regexp_replace(F.col(f"`{c}`"), pattern, replacement) for c in texts})
+
+
 # Options shared by the writer and the reader of exported CSV: quotes are
 # doubled as in RFC 4180, outer spaces are data, values may span lines.
 EXPORT_CSV_OPTIONS = {
@@ -72,8 +78,11 @@ def write_csv(
     header: bool = True,
     compression: str | None = None,
 ) -> None:
-    """Write delimited text whose values read back unchanged with :func:`read_csv`."""
-    w = df.write.mode(mode).options(**EXPORT_CSV_OPTIONS).option("header", str(header).lower())
+    """Write delimited text whose values read back unchanged with :func:`read_csv`.
+
+    A text that looks like the NULL token gets one more backslash in front.
+    """
+    w = _texts_replaced(df, r"\A(\\+N)\z", r"\\$1").write.mode(mode).options(**EXPORT_CSV_OPTIONS).option("header", str(header).lower())
     if compression:
         w = w.option("compression", compression)
     w.csv(path)
@@ -81,7 +90,7 @@ def write_csv(
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
     """Read text written by :func:`write_csv` back with its original types."""
-    return (
+    df = (
         spark.read.schema(schema)
         .options(**EXPORT_CSV_OPTIONS)
         .option("header", str(header).lower())
@@ -89,6 +98,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
         .option("enforceSchema", "true")
         .csv(path)
     )
+    return _texts_replaced(df, r"\A\\(\\+N)\z", "$1")
 
 
 def feed_text(df: DataFrame, money_columns: Sequence[str] = ()) -> DataFrame:
@@ -97,16 +107,19 @@ def feed_text(df: DataFrame, money_columns: Sequence[str] = ()) -> DataFrame:
 
 
 def rows_per_file(df: DataFrame, target_bytes: int) -> int:
-    """Rows that fill about ``target_bytes`` of headerless CSV, from the mean line width.
+    """Rows that fill about ``target_bytes`` of headerless CSV and never twice as much.
 
-    One aggregate pass measures the rendered width; files cut at that many
-    rows stay close to the target because line widths vary little.
+    One aggregate pass measures the mean and the largest line width, the
+    latter with all quotes and escapes that a line may need. Only a single
+    line wider than that makes a larger file.
     """
     line = F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
-    mean_width = df.agg(F.avg(F.octet_length(line) + 1).alias("w")).first()["w"]
+    width = F.octet_length(line) + 1
+    quoted = width + F.regexp_count(line, F.lit(r'["\\]')) + 2 * len(df.columns)
+    mean_width, widest = df.agg(F.avg(width), F.max(quoted)).first()
     if not mean_width:
         return 1
-    return max(1, int(target_bytes // mean_width))
+    return max(1, int(min(target_bytes // mean_width, 2 * target_bytes // widest)))
 
 
 def write_feed_csv(
@@ -118,8 +131,8 @@ def write_feed_csv(
 ) -> None:
     """Write headerless raw-feed CSV files of about ``target_bytes`` each.
 
-    Files are cut by a row count derived from the mean rendered line width, so
-    no file grows far beyond the target however many rows a task holds.
+    Files are cut by a row count from :func:`rows_per_file`, so no file grows
+    beyond twice the target however many rows a task holds.
     """
     text = feed_text(df, money_columns)
     limit = rows_per_file(text, target_bytes)

@@ -13,6 +13,7 @@ from ledgerlake.operators import quality
 from ledgerlake.operators.mapping import resolve_choice
 from ledgerlake.plans import curation, reports
 from ledgerlake.sources.catalog import register_parquet_table
+from ledgerlake.sources.sinks import read_csv, write_csv, write_feed_csv
 
 RAW = "tran_id long, acct_id long, tran_code string, tran_date string, tran_amount double, src_file string"
 
@@ -73,3 +74,17 @@ def test_no_task_gets_all_postings_of_a_hot_account(spark):
             spark.conf.set(key, value)
     assert sum(r["count(1)"] for r in sizes) == 8000 and sum(r["sum(bad)"] for r in sizes) == 0
     assert max(r["count(1)"] for r in sizes) < 5000
+
+
+def test_text_that_looks_like_the_null_token_survives_csv(spark, workdir):
+    texts = [None, "", "\\N", "\\\\N", "\\N\n", "N", 'a "\\N", b']
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    write_csv(df, f"{workdir}/csv")
+    assert [r.text for r in read_csv(spark, f"{workdir}/csv", df.schema).orderBy("id").collect()] == texts
+
+
+def test_feed_files_stay_below_twice_the_target_when_long_lines_cluster(spark, workdir):
+    rows = [(i, "x" * (900 if i < 100 else 1)) for i in range(5000)]
+    write_feed_csv(spark.createDataFrame(rows, "id int, text string").coalesce(1), f"{workdir}/feed", target_bytes=20_000)
+    files = [f for f in os.scandir(f"{workdir}/feed") if f.name.endswith(".csv")]
+    assert files and max(f.stat().st_size for f in files) <= 40_000
