@@ -190,7 +190,7 @@ def node_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
     waiting = stored(still_open(entries, None), "waiting-entries")
     firsts = sets.join(waiting.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     texts = stored(docs.select("doc_id", "text").join(firsts, "doc_id").select("node", "text"), "compared-texts")
-    links = groups = None
+    groups = None
     done, more = 0, 1
     while waiting.take(1):
         # Compare the next few sets of every entry with all later ones that are not yet in their component.
@@ -206,8 +206,9 @@ def node_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
             .distinct()
         )
         found = stored(linked(pairs, texts), "links")
-        links = found if links is None else links.union(found)
-        groups = stored(connected_components(links), "groups")
+        if found.take(1):
+            known = found if groups is None else found.union(groups.select("node", "component"))
+            groups = stored(connected_components(known), "groups")
         done, more = done + more, more * 4
         rest = waiting.where(F.col("place") > done).drop("component")
         waiting = stored(still_open(rest, groups), "waiting-entries")
