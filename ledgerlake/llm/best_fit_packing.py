@@ -40,7 +40,7 @@ _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
 _WORD_END = "\x01"
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable characters that stand for bytes in byte-level vocabularies."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in printable]
@@ -62,7 +62,7 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        letters, ranks = _byte_letters(), {}
+        letters, ranks = byte_letters(), {}
         for token, rank in json.loads(tokenizer_json)["model"]["vocab"].items():
             body = token.removesuffix("</w>")
             if all(c in letters for c in body) and not token.startswith("<|"):

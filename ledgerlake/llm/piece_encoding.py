@@ -31,6 +31,11 @@ CUT = "\0"
 _CHUNKS = re.compile(r" +[^ \n]*|[^ \n]+|\n")
 
 
+def word_chunks(text: str) -> list[str]:
+    """The parts of a text that are encoded on their own: words with the blanks before them, and line feeds."""
+    return _CHUNKS.findall(text.replace(SPACE, " "))
+
+
 class PieceCodec:
     """``pieces``: (text, score) of the normal pieces by id; ``byte_ids``: the id of each of the 256 byte pieces."""
 
@@ -56,6 +61,7 @@ class PieceCodec:
                 self.longest[part] = part if part in self.ids else self.longest.get(part[:-1])
         self.matches.make_automaton()
         self.shorter = {text: self.longest.get(text[:-1]) for text in self.ids}
+        self.reach = max(map(len, self.ids), default=1)
         self.pairs: dict[tuple[str, str], bool] = {}
         self.known: dict[str, tuple[str, str]] = {}
 
@@ -88,7 +94,7 @@ class PieceCodec:
     def split(self, text: str) -> list[str]:
         """The pieces of a word; characters outside the vocabulary stand alone."""
         found: list[str] = []
-        last, at, dead, piece = None, 0, 0, self.match(text)
+        last, at, dead, piece = None, 0, 0, self.match(text[: self.reach])
         pairs = self.pairs
         while True:
             while piece is not None:
@@ -107,7 +113,7 @@ class PieceCodec:
             at += len(piece)
             if at == len(text):
                 return found
-            last, piece = piece, self.match(text[at:])
+            last, piece = piece, self.match(text[at : at + self.reach])
 
     def word_ids(self, word: str) -> list[int]:
         ids: list[int] = []
@@ -134,8 +140,7 @@ class PieceCodec:
         return [self.known[w] for w in words]
 
     def encode(self, text: str) -> list[int]:
-        words = _CHUNKS.findall(" " + text.replace(SPACE, " ")) if text else []
-        return [i for word in words for i in self.word_ids(word)]
+        return [i for word in word_chunks(" " + text) for i in self.word_ids(word)] if text else []
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids, without the leading blank that encoding adds."""

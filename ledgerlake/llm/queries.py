@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
     best_fit_packing,
+    filter_audit,
     line_dedup,
+    mixing,
     ngram_join,
     piece_encoding,
     quality_classifier,
     quality_rules,
     sharding,
+    token_alignment,
     toxicity,
 )
 from ledgerlake.llm.labelled import fold, labelled_texts
@@ -25,6 +28,7 @@ from ledgerlake.session import table_path
 SHARDS = 24
 TOXIC = 0.7
 GOOD = 0.3
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -119,3 +123,22 @@ def piece_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document the number of its word shingles and the smallest document that near-duplicate links reach."""
     return ngram_join.components(documents(spark, sf_dir))
+
+
+def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's byte-level and piece tokens aligned, with how common its token pairs are in the corpus."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return token_alignment.alignments(documents(spark, sf_dir), *files)
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words the training mix takes from every document so that its sources meet their weights."""
+    docs = spark.read.parquet(table_path(sf_dir, "documents")).select("doc_id", "source", "text")
+    return mixing.mixed(docs, SOURCE_WEIGHTS)
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five text filters remove from every source, in each order in which they can run."""
+    docs = spark.read.parquet(table_path(sf_dir, "documents")).select("doc_id", "source", "text")
+    labels = spark.read.parquet(table_path(sf_dir, "labels"))
+    return filter_audit.interactions(filter_audit.failed_masks(docs), labels)
