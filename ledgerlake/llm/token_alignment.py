@@ -6,11 +6,9 @@ pointers ends at a token after which both sequences have a cut. All pointers are
 at once (each takes over its target's target) until none moves; tokens with the same last
 token are a group.
 
-Neither tokenizer joins bytes across the start of a word, so each different word, with the
-white space before it, is aligned once per Python worker and remembered.
-
 The counts of token pairs come from the whole corpus but are needed for every document. Documents are
-handled in blocks of a few megabytes of text. A block lists its different pairs once; the lists
+handled in blocks of a few megabytes of text. Neither tokenizer joins bytes across the start of a word, so a
+block aligns each different word, with the white space before it, once. It lists its different pairs once; the lists
 are counted over all blocks, and each block gets back the counts of its own pairs. So a pair that
 nearly every document has is one row per block in the joins, not one per document.
 
@@ -20,9 +18,11 @@ Null and empty texts, and texts that a tokenizer does not give back byte for byt
 from __future__ import annotations
 
 import hashlib
+import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -32,16 +32,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.best_fit_packing import byte_letters
-from ledgerlake.llm.piece_encoding import CUT, PieceCodec, codec, word_chunks
 from ledgerlake.llm.storage import stored
 from ledgerlake.llm.words import text_slices
 
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
+CUT = "\0"
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 _BLOCKS = (
     "block long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
     "links array<int>, times array<int>, pairs array<long>, documents array<int>"
 )
+# How byte-level BPE splits a text before merging, and words that every Unicode version splits alike.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PLAIN_WORD = re.compile("[ \n]?[!-~\u00a1-\u024f]+")
 # A word starts at a blank or line feed after a visible character.
 _WORD_START = re.compile(r"(?<=\S)(?=[ \n])")
 _SPACE_RUN = r"[\s\x0B\x1C-\x1F\x{85}\p{Z}][ \n]"
@@ -65,75 +68,111 @@ def group_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
         successor = doubled
 
 
+def _flat(lists: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all lists, and how many each list has."""
+    sizes = np.fromiter(map(len, lists), "int64", len(lists))
+    return np.fromiter(chain.from_iterable(lists), "int64", int(sizes.sum())), sizes
+
+
 class Aligner:
-    """Aligned words of a byte-level BPE tokenizer (A) and a merge-type piece model (B)."""
+    """Aligns words by a byte-level BPE tokenizer (A) and a piece model with byte fallback (B)."""
 
-    MAX_BYTES = 60_000_000
+    WORDS_AT_ONCE = 10_000  # the library's result for a word is much larger than its ids
 
-    def __init__(self, tokenizer_json: str, pieces: PieceCodec):
+    def __init__(self, tokenizer_json: str, model: bytes):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark uses all cores
+        import tiktoken
+        from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         letters = byte_letters()
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
-        self.a_bytes = {i: bytes(letters[c] for c in token) for token, i in vocabulary.items() if all(c in letters for c in token)}
-        self.pieces = pieces
-        self.b_bytes = {i: text.encode() for i, text in pieces.texts.items()} | pieces.bytes
-        self.known: dict[str, tuple[str | None, int, int, int, bytes]] = {}
-        self.size = 0
-
-    def align(self, words: list[str]) -> list[tuple[str | None, int, int, int, bytes]]:
-        """Per word its groups as text, the numbers of A tokens, B tokens and groups, and its linked id pairs.
-
-        A word that either tokenizer does not give back has None for text and no tokens.
+        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            self.a_bytes[i] = bytes(letters.get(c, 0) for c in token)
+        self.a_sizes = np.array(list(map(len, self.a_bytes)))
+        ranks = {self.a_bytes[i]: i for token, i in vocabulary.items()}
+        self.merges = tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.pieces = SentencePieceProcessor(model_proto=model)
+        names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
+        if any("\n" in name for name in names):
+            raise ValueError("pieces that hold line feeds are not supported")
+        self.b_bytes = [
+            bytes([int(name[3:5], 16)]) if self.pieces.is_byte(i) else name.replace("\u2581", " ").encode()
+            for i, name in enumerate(names)
+        ]
+        self.b_sizes = np.array(list(map(len, self.b_bytes)))
+
+    def _a_ids(self, words: list[str]) -> list[list[int]]:
+        """Ids of A per word: plain words are merged in one go, all others go through the tokenizer itself."""
+        is_plain = [_PLAIN_WORD.fullmatch(word) is not None for word in words]
+        plain = "".join(compress(words, is_plain))
+        ids = self.merges.encode_ordinary(plain)
+        sizes = np.fromiter((len(word.encode()) for word in compress(words, is_plain)), "int64")
+        ends = (np.searchsorted(np.cumsum(self.a_sizes[ids]), np.cumsum(sizes)) + 1).tolist() if ids else []
+        merged = (ids[start:end] for start, end in zip([0, *ends], ends, strict=False))
+        others = [word for word, known in zip(words, is_plain, strict=True) if not known]
+        encoded = (
+            e.ids
+            for start in range(0, len(others), self.WORDS_AT_ONCE)
+            for e in self.tokenizer.encode_batch(others[start : start + self.WORDS_AT_ONCE], add_special_tokens=False)
+        )
+        return [next(merged if known else encoded) for known in is_plain]
+
+    def _b_ids(self, words: list[str]) -> list[list[int]]:
+        """Ids of B per word. After a line feed a word has the pieces that it has inside a text."""
+        fed = self.pieces.encode(["\n" + word for word in words], num_threads=1)
+        return [ids[2:] for ids in fed]  # without the blank that the model adds, and the line feed
+
+    def _bytes(self, a_ids: Sequence[int], b_ids: Sequence[int]) -> tuple[bytes, bytes]:
+        return b"".join(map(self.a_bytes.__getitem__, a_ids)), b"".join(map(self.b_bytes.__getitem__, b_ids))
+
+    def align(self, words: list[str]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """Groups as text, each with a final semicolon; the numbers of A tokens, B tokens, groups and links; all links.
+
+        The first two have one entry per word. A word that a tokenizer does not
+        give back has no tokens and null for text.
         """
-        a_ids = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-        b_ids = [[i for chunk in word_chunks(word) for i in self.pieces.word_ids(chunk)] for word in words]
-        for k, word in enumerate(words):
-            raw = word.encode()
-            if b"".join(map(self.a_bytes.__getitem__, a_ids[k])) != raw or b"".join(map(self.b_bytes.__getitem__, b_ids[k])) != raw:
-                a_ids[k], b_ids[k] = [], []
-        flat_a, flat_b = ([i for ids in own for i in ids] for own in (a_ids, b_ids))
-        a_ends = np.cumsum([len(self.a_bytes[i]) for i in flat_a], dtype="int64")
-        b_ends = np.cumsum([len(self.b_bytes[i]) for i in flat_b], dtype="int64")
-        if not len(a_ends):
-            return [(None, 0, 0, 0, b"")] * len(words)
-        cuts = np.unique(group_ends(a_ends, b_ends))
-        a_cuts, b_cuts = np.searchsorted(a_ends, cuts) + 1, np.searchsorted(b_ends, cuts) + 1
+        a_ids, b_ids = self._a_ids(words), self._b_ids(words)
+        (flat_a, n_a), (flat_b, n_b) = _flat(a_ids), _flat(b_ids)
+        raw = "".join(words).encode()
+        if self._bytes(flat_a.tolist(), flat_b.tolist()) != (raw, raw):
+            for k, word in enumerate(words):
+                if self._bytes(a_ids[k], b_ids[k]) != (word.encode(),) * 2:
+                    a_ids[k] = b_ids[k] = []
+            (flat_a, n_a), (flat_b, n_b) = _flat(a_ids), _flat(b_ids)
+        if not len(flat_a):
+            return pa.nulls(len(words), pa.string()), np.zeros((4, len(words)), "int64"), flat_a
+        a_ends, b_ends = np.cumsum(self.a_sizes[flat_a]), np.cumsum(self.b_sizes[flat_b])
+        group_end = group_ends(a_ends, b_ends)
+        closes_a, closes_b = np.split(group_end == np.concatenate([a_ends, b_ends]), [len(a_ends)])
+        cuts = b_ends[closes_b]
         # Between two neighbouring token ends of either sequence lies the overlap of one pair.
-        ends = np.union1d(a_ends, b_ends)
-        pairs = (np.array(flat_a, "int64")[np.searchsorted(a_ends, ends)] << 32) + np.array(flat_b, "int64")[np.searchsorted(b_ends, ends)]
-        a_last = np.cumsum([len(ids) for ids in a_ids])
-        lasts = np.where(a_last > 0, a_ends[a_last - 1], 0)  # the offset at which each word ends
-        groups_to = np.searchsorted(cuts, lasts, side="right").tolist()
-        pairs_to = (8 * np.searchsorted(ends, lasts, side="right")).tolist()
-        raw, a_text, b_text = pairs.tobytes(), list(map(str, flat_a)), list(map(str, flat_b))
-        a_from, b_from = [0, *a_cuts.tolist()], [0, *b_cuts.tolist()]
-        groups = [
-            ",".join(a_text[a0:a1]) + "|" + ",".join(b_text[b0:b1])
-            for a0, a1, b0, b1 in zip(a_from, a_from[1:], b_from, b_from[1:], strict=False)
-        ]
-        found = []
-        for a, b, g0, g1, p0, p1 in zip(a_ids, b_ids, [0, *groups_to], groups_to, [0, *pairs_to], pairs_to, strict=False):
-            found.append((";".join(groups[g0:g1]) if a else None, len(a), len(b), g1 - g0, raw[p0:p1]))
-        return found
-
-    def of_words(self, words: list[str]) -> list[tuple[str | None, int, int, int, bytes]]:
-        new = [w for w in words if w not in self.known]
-        if self.size > self.MAX_BYTES:
-            self.known.clear()
-            self.size, new = 0, words
-        for word, own in zip(new, self.align(new), strict=True):
-            self.known[word] = own
-            self.size += 300 + 4 * len(word) + len(own[0] or "") + len(own[4])
-        return [self.known[w] for w in words]
+        ends = np.sort(np.concatenate([a_ends, b_ends[~closes_b]]), kind="stable")
+        links = (flat_a[np.searchsorted(a_ends, ends)] << 32) + flat_b[np.searchsorted(b_ends, ends)]
+        a_last = np.cumsum(n_a)
+        word_ends = np.where(a_last > 0, a_ends[a_last - 1], 0)
+        counts = [np.diff(np.searchsorted(at, word_ends, side="right"), prepend=0) for at in (cuts, ends)]
+        # A group is written as its A tokens and then its B tokens, each with the mark that follows it.
+        a_group, b_group = np.cumsum(closes_a) - closes_a, np.cumsum(closes_b) - closes_b
+        a_upto, b_upto = np.cumsum(np.bincount(a_group)), np.concatenate([[0], np.cumsum(np.bincount(b_group))])
+        order = np.empty(len(group_end), "int64")
+        order[np.arange(len(flat_a)) + b_upto[a_group]] = np.arange(len(flat_a))
+        order[np.arange(len(flat_b)) + a_upto[b_group]] = np.arange(len(flat_a), len(group_end))
+        marks = np.concatenate([np.where(closes_a, 1, 0), np.where(closes_b, 2, 0)])[order]
+        numbers = pa.array(np.concatenate([flat_a, flat_b])[order]).cast(pa.string())
+        tokens = pc.binary_join_element_wise(numbers, pa.array([",", "|", ";"]).take(pa.array(marks)), "")
+        offsets = pa.array(np.concatenate([[0], np.cumsum(n_a + n_b)]), pa.int32())
+        groups = pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), "")
+        return pc.if_else(pa.array(n_a > 0), groups, pa.scalar(None, pa.string())), np.array([n_a, n_b, *counts]), links
 
 
 @lru_cache(maxsize=1)
 def _aligner(tokenizer_json: str, model: bytes) -> Aligner:
     """Kept by the Python worker from task to task."""
-    return Aligner(tokenizer_json, codec(model))
+    return Aligner(tokenizer_json, model)
 
 
 def _words(texts: pa.Array) -> pa.ListArray:
@@ -158,42 +197,40 @@ def aligned_block(aligner: Aligner, block: int, batch: pa.RecordBatch) -> pa.Tab
     """One row per document with its links as positions in the block's list of pairs, and one row with that list."""
     texts = pc.fill_null(batch.column("text"), "")
     lists = _words(texts)
-    first = lists.offsets.to_numpy().astype("int64") - lists.offsets[0].as_py()
-    coded = lists.flatten().dictionary_encode()
-    word, names = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-    filled = [k for k, name in enumerate(names) if name]  # the cut before the first word leaves an empty one
-    groups, n_a, n_b, n_groups, raw = (list(c) for c in zip(*[(None, 0, 0, 0, b"")] * max(len(names), 1), strict=True))
-    for k, own in zip(filled, aligner.of_words([names[k] for k in filled]), strict=True):
-        groups[k], n_a[k], n_b[k], n_groups[k], raw[k] = own
-    lost = np.array([g is None and bool(name) for g, name in zip(groups, names, strict=False)], bool)
+    flat = lists.flatten()
+    filled = pc.not_equal(flat, "")  # the cut before the first word leaves an empty one
+    offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+    first = np.concatenate([[0], np.cumsum(filled.to_numpy(zero_copy_only=False))])[offsets]
+    coded = flat.filter(filled).dictionary_encode()
+    word = coded.indices.to_numpy()
+    groups, counts, links = aligner.align(coded.dictionary.to_pylist())
 
     def per_text(values: np.ndarray) -> np.ndarray:
-        sums = np.concatenate([[0], np.cumsum(values, dtype="int64")])
-        return sums[first[1:]] - sums[first[:-1]]
+        return np.diff(np.concatenate([[0], np.cumsum(values, dtype="int64")])[first])
 
+    lost = groups.is_null().to_numpy(zero_copy_only=False)
     usable = (per_text(lost[word]) == 0) & pc.not_equal(texts, "").to_numpy(zero_copy_only=False)
-    counts = [np.where(usable, per_text(np.array(n)[word]), 0) for n in (n_a, n_b, n_groups)]
+    n_a, n_b, n_groups, n_links = (np.where(usable, per_text(n[word]), 0) for n in counts)
 
-    pairs, position = np.unique(np.frombuffer(b"".join(raw), "int64"), return_inverse=True)
-    links = np.array([len(r) // 8 for r in raw])
+    pairs, position = np.unique(links, return_inverse=True)
     text_of_word = np.repeat(np.arange(len(texts)), np.diff(first))
     used = usable[text_of_word]
-    word, text_of_word = word[used], text_of_word[used]
-    own_links = position[_spans((np.cumsum(links) - links)[word], links[word])]
-    keys, times = np.unique(np.repeat(text_of_word, links[word]) * max(len(pairs), 1) + own_links, return_counts=True)
+    used_word, text_of_word = word[used], text_of_word[used]
+    per_word = counts[3]
+    own_links = position[_spans((np.cumsum(per_word) - per_word)[used_word], per_word[used_word])]
+    keys, times = np.unique(np.repeat(text_of_word, per_word[used_word]) * max(len(pairs), 1) + own_links, return_counts=True)
     text_of_link, link = np.divmod(keys, max(len(pairs), 1))
     link_offsets = pa.array(np.searchsorted(text_of_link, np.arange(len(texts) + 1)), pa.int32())
-    n_links = np.bincount(text_of_link, times, len(texts)).astype("int64")
 
-    written = pa.array(groups, pa.string()).take(coded.indices)
-    kept = np.concatenate([[0], np.cumsum(pc.is_valid(written).to_numpy(zero_copy_only=False))])[first]
-    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(kept, pa.int32()), written.drop_null()), ";").to_pylist()
-    digests = [hashlib.sha256(g.encode()).hexdigest() if ok else "" for g, ok in zip(joined, usable.tolist(), strict=True)]
+    written = pc.binary_join(pa.ListArray.from_arrays(pa.array(first, pa.int32()), pc.fill_null(groups, "").take(coded.indices)), "")
+    digests = [hashlib.sha256(g[:-1].encode()).hexdigest() if ok else "" for g, ok in zip(written.to_pylist(), usable.tolist(), strict=True)]
     rows = pa.table(
         {
             "block": pa.array([block] * len(texts), pa.int64()),
             "doc_id": batch.column("doc_id"),
-            **{name: pa.array(n, pa.int64()) for name, n in zip(("n_a", "n_b", "n_groups"), counts, strict=True)},
+            "n_a": pa.array(n_a, pa.int64()),
+            "n_b": pa.array(n_b, pa.int64()),
+            "n_groups": pa.array(n_groups, pa.int64()),
             "n_links": pa.array(n_links, pa.int64()),
             "groups_sha256": pa.array(digests, pa.string()),
             "links": pa.ListArray.from_arrays(link_offsets, pa.array(link, pa.int32())),

@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 from itertools import permutations
 
+import pyarrow as pa
 import pytest
 
 from ledgerlake.llm import filter_audit, mixing, token_alignment
@@ -100,23 +101,16 @@ def test_alignment_equals_all_pairs(docs, rows):
 
 
 def test_alignment_of_words_in_any_company():
-    import sentencepiece  # the two libraries and the shared word cache must agree on random strings
-
-    from ledgerlake.llm.piece_encoding import codec
-
     rng = random.Random(5)
     letters = "ab 's\n\tÉé日  \x1c\x85▁.,!12\0 "
     texts = ["".join(rng.choice(letters) for _ in range(rng.randint(1, 30))) for _ in range(3000)]
     with open(tokenizer("byte_bpe_50k.json"), encoding="utf-8") as t, open(tokenizer("piece_bpe_32k.model"), "rb") as m:
-        aligner = token_alignment.Aligner(t.read(), codec(m.read()))
-    import pyarrow as pa
-
+        aligner = token_alignment.Aligner(t.read(), m.read())
     batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
     table = token_alignment.aligned_block(aligner, 0, batch).to_pylist()[:-1]
     for text, row, (n_a, n_b, groups, links) in zip(texts, table, plain_alignment(texts)):
         digest = hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else ""
         assert (row["n_a"], row["n_b"], row["n_links"], row["groups_sha256"]) == (n_a, n_b, len(links), digest), repr(text)
-    assert sentencepiece
 
 
 def test_targets_share_out_what_full_sources_leave():
