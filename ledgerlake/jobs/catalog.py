@@ -118,6 +118,13 @@ def row_conservation_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.withColumn("conserved", F.col("raw_rows") == F.col("curated_rows"))
 
 
+def reconcile_report_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compare the ledger's money with what the monthly totals report shows, from the named curated tables."""
+    tables = write_curated_tables(spark, source_dir)
+    named = register_tables(spark, tables, own_database(tables))
+    return reports.reconciled_totals(named["transactions"], named["accounts"], named["customers"])
+
+
 # Per account and month code totals as SQL text over a session view.
 CODE_TOTALS_SQL_TEXT = """
 SELECT acct_id, CAST(month(tran_date) AS INT) AS month,

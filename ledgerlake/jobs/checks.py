@@ -133,6 +133,12 @@ def backfill_duplicate_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.repeated_lines(lines, list(schemas.POSITIONAL_COLUMNS))
 
 
+def suspected_double_postings(spark: SparkSession, source_dir: str, hours: int = 24) -> DataFrame:
+    """Charges booked twice under different ids: same account, code and amount within ``hours``."""
+    postings = curation.deduplicated_transactions(raw(spark, source_dir, "raw_transactions"))
+    return quality.double_postings(postings, hours)
+
+
 def late_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Postings that landed after later postings of their account, with the earlier files' latest time."""
     rows = curation.curated_transactions(raw(spark, source_dir, "raw_transactions"), carry=("src_file",))
@@ -212,6 +218,19 @@ def limit_head(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
 
 
 # Expected results as DuckDB SQL over the raw tables, used by the tests.
+DOUBLE_POSTINGS_SQL = f"""
+WITH {dq.LATEST_TRANSACTIONS},
+ordered AS (
+  SELECT *, lag(tran_id) OVER w AS earlier_tran_id, lag(tran_date) OVER w AS earlier
+  FROM curated_transactions
+  WHERE acct_id IS NOT NULL AND tran_code IS NOT NULL AND tran_date IS NOT NULL AND tran_amount IS NOT NULL
+  WINDOW w AS (PARTITION BY acct_id, tran_code, CAST(tran_amount AS DECIMAL(18,2)) ORDER BY tran_date, tran_id)
+)
+SELECT tran_id, acct_id, tran_code, tran_date, tran_amount, earlier_tran_id,
+       CAST(floor((epoch_us(tran_date) - epoch_us(earlier)) / 1000000) AS BIGINT) AS seconds_between
+FROM ordered WHERE epoch_us(tran_date) - epoch_us(earlier) <= 86400000000
+"""
+
 RAW_ROW_COUNTS_SQL = """
 SELECT 'raw_customer' AS table_name, count(*) AS row_count FROM raw_customer
 UNION ALL SELECT 'raw_account', count(*) FROM raw_account

@@ -12,6 +12,7 @@ from ledgerlake.operators.aggregates import last_activity, latest_by_code
 from ledgerlake.plans import duckdb_sql as dq
 from ledgerlake.plans import reports
 from ledgerlake.plans.curation import deduplicated_transactions, latest_accounts
+from ledgerlake.plans.statements import statement_lines
 from ledgerlake.session import new_work_dir
 from ledgerlake.sources.sinks import read_csv, write_csv, write_parquet
 
@@ -51,6 +52,12 @@ def customer_monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.customer_monthly_totals(postings, latest_accounts(raw(spark, source_dir, "raw_account")))
 
 
+def account_statement_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every account's postings in time order with the balance after each, ending at the stored balance."""
+    postings = deduplicated_transactions(raw(spark, source_dir, "raw_transactions"))
+    return statement_lines(postings, latest_accounts(raw(spark, source_dir, "raw_account")))
+
+
 def account_month_code_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per account id and month of year, the four code totals before any join."""
     return reports.account_month_totals(curated(spark, source_dir).transactions)

@@ -7,7 +7,7 @@ can run on the typed views directly or on the written tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas
@@ -17,6 +17,7 @@ from ledgerlake.operators.dedupe import keep_first, largest_amount_first, latest
 from ledgerlake.operators.layout import compact_sorted
 from ledgerlake.operators.mapping import apply_mapping
 from ledgerlake.operators.quality import failed_checks
+from ledgerlake.sources.files import exists, remove_own, rename
 from ledgerlake.sources.readers import read_positional_csv, source_file_number
 from ledgerlake.sources.sinks import write_parquet
 
@@ -92,6 +93,32 @@ def curated_customers(raw: DataFrame) -> DataFrame:
     return raw.select("customer_id", "first_name", "last_name")
 
 
+def customer_names(raw: DataFrame) -> DataFrame:
+    """Every customer's names as numbered versions over the landing files.
+
+    One name per customer and file counts, the smallest; unbroken runs of the same
+    name are one version, so a name that returns starts a new one. ``valid_from`` and
+    ``valid_to`` are file numbers, the latter that of the next version. Windows hold
+    one row per file of a customer.
+    """
+    name = F.struct("first_name", "last_name")
+    per_file = raw.groupBy("customer_id", source_file_number("src_file").alias("file_n")).agg(F.min(name).alias("name"))
+    files = Window.partitionBy("customer_id").orderBy("file_n")
+    before = F.lag("name").over(files)
+    same = before.isNotNull() & F.col("name.first_name").eqNullSafe(before["first_name"]) & F.col("name.last_name").eqNullSafe(before["last_name"])
+    starts = per_file.withColumn("same", same).where(~F.col("same"))
+    following = F.lead("file_n").over(files)
+    return starts.select(
+        "customer_id",
+        F.row_number().over(files).alias("version"),
+        "name.first_name",
+        "name.last_name",
+        F.col("file_n").alias("valid_from"),
+        following.alias("valid_to"),
+        F.lead(F.lit(True)).over(files).isNull().alias("is_current"),
+    )
+
+
 def curated_backfill(positional: DataFrame) -> DataFrame:
     """Type positional backfill text and add ``Year``, ``Month`` and ``Day``.
 
@@ -109,15 +136,15 @@ def curated_backfill(positional: DataFrame) -> DataFrame:
     return with_date_parts(typed, "tran_date", ("Year", "Month", "Day"))
 
 
-def write_transactions_table(df: DataFrame, path: str, mode: str = "errorifexists", extra_keys=()) -> None:
-    """Write postings partitioned by ``Year`` and ``Month`` (after any ``extra_keys``).
+def write_transactions_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write postings partitioned by ``Year`` and ``Month``.
 
     Rows are rebalanced by the partition keys: AQE splits the hot recent
     months over several tasks and merges small ones, so folders get few,
     full files instead of one file per task and folder. NULL-date rows go to
     the NULL partition.
     """
-    keys = [*extra_keys, *schemas.PARTITION_COLUMNS]
+    keys = schemas.PARTITION_COLUMNS
     write_parquet(df.hint("rebalance", *keys), path, mode, partition_by=keys)
 
 
@@ -146,22 +173,11 @@ def curate_backfill_files(
     write_parquet(df.hint("rebalance", "Year"), path, mode, partition_by=["Year"])
 
 
-def reload_period(raw: DataFrame, path: str, year: int | str, month: int | str) -> None:
-    """Re-curate one ``Year``/``Month`` from the raw feed, replacing only that partition.
-
-    Only the period's folder is overwritten, also when the feed has no rows left
-    for it; every other partition, the NULL partition included, keeps its files.
-    """
-    year, month = int(str(year)), int(str(month))
-    period = curated_transactions(raw).where((F.col("Year") == year) & (F.col("Month") == month))
-    write_parquet(period.drop("Year", "Month"), f"{path.rstrip('/')}/Year={year}/Month={month}", "overwrite")
-
-
 def landing_file_periods(raw: DataFrame) -> DataFrame:
     """Per landing file and ``Year``/``Month`` it touches: rows, first and last posting time.
 
     These are the partitions a load of that file changes, so an incremental
-    load reloads only those periods (:func:`reload_period`); a file that
+    load reloads only those periods (:func:`ledgerlake.plans.upkeep.reload_period`); a file that
     reaches far behind its neighbours' periods holds late postings. Rows
     without a valid time form the NULL period. One grouped aggregate, so a
     hot period is combined map-side and one row per file and period moves.
@@ -181,28 +197,38 @@ def landing_file_periods(raw: DataFrame) -> DataFrame:
 PASSED, QUARANTINED = "passed", "quarantined"
 
 
-def quarantine_split(raw: DataFrame, accounts: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Validate raw postings in one pass: passing rows curated, failing rows kept with their reasons.
+def quarantine_split(raw: DataFrame, accounts: DataFrame, path: str) -> None:
+    """Validate raw postings: curate the passing rows, keep the failing rows as they came with their reasons.
 
-    Both land in one write partitioned by ``status``: ``{path}/status=passed``
-    is the curated table (partitioned by ``Year`` and ``Month``) and
-    ``{path}/status=quarantined`` holds the failing rows with ``src_file``
-    and ``reasons``. The raw feed is scanned and checked once.
+    ``{path}/curated`` is a curated transactions table, ``{path}/quarantine`` holds
+    the failing rows with their raw text, ``src_file`` and ``reasons``. The feed is
+    checked once and stored by verdict, so the two always add up to it.
     """
-    checked = failed_checks(raw, accounts)
+    spark, checked = raw.sparkSession, f"{path.rstrip('/')}/checked"
     status = F.when(F.size("reasons") == 0, F.lit(PASSED)).otherwise(F.lit(QUARANTINED))
-    rows = curated_transactions(checked.withColumn("status", status), carry=("src_file", "reasons", "status"))
-    write_transactions_table(rows, path, mode, extra_keys=("status",))
+    rows = failed_checks(raw, accounts).withColumn("status", status)
+    write_parquet(rows, checked, partition_by=["status"])
+    passed, failed = (f"{checked}/status={s}" for s in (PASSED, QUARANTINED))
+    schema = rows.drop("status").schema
+    none = spark.createDataFrame([], schema)
+    write_transactions_table(
+        curated_transactions(spark.read.schema(schema).parquet(passed) if exists(spark, passed) else none), passed_rows_path(path)
+    )
+    if exists(spark, failed):
+        rename(spark, failed, quarantined_rows_path(path))
+    else:
+        write_parquet(none, quarantined_rows_path(path))
+    remove_own(spark, checked)
 
 
 def passed_rows_path(path: str) -> str:
     """Folder of the curated passing rows written by :func:`quarantine_split`."""
-    return f"{path.rstrip('/')}/status={PASSED}"
+    return f"{path.rstrip('/')}/curated"
 
 
 def quarantined_rows_path(path: str) -> str:
     """Folder of the quarantined rows written by :func:`quarantine_split`."""
-    return f"{path.rstrip('/')}/status={QUARANTINED}"
+    return f"{path.rstrip('/')}/quarantine"
 
 
 def deduplicated_transactions(raw: DataFrame) -> DataFrame:
@@ -244,6 +270,7 @@ __all__ = [
     "curated_backfill",
     "curated_customers",
     "curated_transactions",
+    "customer_names",
     "deduplicated_transactions",
     "landing_file_periods",
     "latest_accounts",
@@ -252,5 +279,4 @@ __all__ = [
     "quarantine_split",
     "quarantined_rows_path",
     "write_transactions_table",
-    "reload_period",
 ]

@@ -65,6 +65,11 @@ CURATED_TRANSACTIONS = T.StructType(
     ]
 )
 
+# The ledger with one row per transaction id: each row also knows the number of its landing file.
+NUMBERED_TRANSACTIONS = T.StructType(
+    [*CURATED_TRANSACTIONS.fields[:5], T.StructField("file_n", T.LongType()), *CURATED_TRANSACTIONS.fields[5:]]
+)
+
 TRANSACTION_COLUMNS = ["tran_id", "acct_id", "tran_code", "tran_date", "tran_amount"]
 PARTITION_COLUMNS = ["Year", "Month"]
 

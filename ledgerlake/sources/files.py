@@ -6,7 +6,7 @@ on the driver. Works on any Hadoop-compatible store the session can reach.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -47,3 +47,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists."""
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the running job has made itself."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
+def data_file_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """``path`` and ``length`` of all Parquet files below ``folder``, listed by Spark without opening them."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+    return files.load(folder).select("path", "length")

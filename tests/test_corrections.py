@@ -11,7 +11,7 @@ from ledgerlake import schemas
 from ledgerlake.jobs import catalog
 from ledgerlake.operators import quality
 from ledgerlake.operators.mapping import resolve_choice
-from ledgerlake.plans import curation, reports
+from ledgerlake.plans import curation, reports, upkeep
 from ledgerlake.sources.catalog import register_parquet_table
 from ledgerlake.sources.sinks import read_csv, write_csv, write_feed_csv
 
@@ -27,7 +27,7 @@ def test_reloading_a_period_without_rows_empties_it(spark, workdir):
     rows = [(1, 1, "D", "2020-01-05 00:00:00", 5.0, "transactions.1.csv"), (2, 1, "D", "2020-02-05 00:00:00", 6.0, "transactions.1.csv")]
     raw, path = spark.createDataFrame(rows, RAW), f"{workdir}/tx"
     curation.curate_transactions(raw.drop("src_file"), path)
-    curation.reload_period(raw.where("tran_id = 2").drop("src_file"), path, 2020, "01")
+    upkeep.reload_period(raw.where("tran_id = 2").drop("src_file"), path, 2020, "01")
     assert [r.tran_id for r in spark.read.schema(schemas.CURATED_TRANSACTIONS).parquet(path).collect()] == [2]
 
 

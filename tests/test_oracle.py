@@ -7,8 +7,9 @@ import os
 import pytest
 
 from compare import diff, duck
-from ledgerlake.jobs import catalog, checks, columns, curation, reports
+from ledgerlake.jobs import catalog, checks, columns, curation, reports, upkeep
 from ledgerlake.plans import reports as report_plans
+from ledgerlake.plans import statements
 
 CASES = [
     (reports.report_monthly_totals, report_plans.MONTHLY_TOTALS_SQL),
@@ -39,6 +40,12 @@ CASES = [
     (curation.latest_account_snapshot, curation.LATEST_ACCOUNT_SNAPSHOT_SQL),
     (curation.dedupe_transactions, curation.DEDUPLICATED_TRANSACTIONS_SQL),
     (curation.merge_backfill_transactions, curation.MERGED_BACKFILL_SQL),
+    (curation.customer_name_history, curation.CUSTOMER_NAME_HISTORY_SQL),
+    (reports.account_statement_lines, statements.STATEMENT_LINES_SQL),
+    (checks.suspected_double_postings, checks.DOUBLE_POSTINGS_SQL),
+    (catalog.reconcile_report_totals, report_plans.RECONCILED_TOTALS_SQL),
+    (upkeep.erase_customers, upkeep.KEPT_TRANSACTIONS_SQL),
+    (upkeep.repair_quarantined_transactions, upkeep.REPAIRED_TRANSACTIONS_SQL),
     (curation.apply_mapping, curation.MAPPED_BACKFILL_SQL),
     (curation.resolve_choice, curation.RESOLVED_CHOICE_SQL),
     (curation.derive_columns, curation.DERIVED_DATE_PARTS_SQL),
@@ -115,7 +122,8 @@ ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "reconcile_backfill_overlap", "orphan_transactions", "udf_text_date_parts", "sink_csv_header",
     "report_monthly_balance_movement", "backfill_duplicate_lines", "landing_file_periods",
     "latest_account_snapshot", "customer_monthly_totals",
-    "late_postings", "account_posting_gaps",
+    "late_postings", "account_posting_gaps", "customer_name_history", "account_statement_lines",
+    "suspected_double_postings", "reconcile_report_totals", "erase_customers", "repair_quarantined_transactions",
 }]
 
 
