@@ -59,6 +59,12 @@ def register_tables(spark: SparkSession, tables: CuratedTables, database: str) -
     }
 
 
+def named_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The raw feeds curated, registered in a database of their own and read by name."""
+    tables = write_curated_tables(spark, source_dir)
+    return register_tables(spark, tables, own_database(tables))
+
+
 def _counts(named: dict[str, DataFrame], label: str) -> DataFrame:
     """One row per named frame with its row count, from one aggregate per frame."""
     parts = [df.select(F.lit(name).alias(label), F.count(F.lit(1)).alias("row_count")) for name, df in named.items()]
@@ -70,16 +76,12 @@ def _counts(named: dict[str, DataFrame], label: str) -> DataFrame:
 
 def register_curated_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Register the three curated tables by name and count the rows each shows when read by name."""
-    tables = write_curated_tables(spark, source_dir)
-    named = register_tables(spark, tables, own_database(tables))
-    return _counts(named, "table_name")
+    return _counts(named_tables(spark, source_dir), "table_name")
 
 
 def scan_curated_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read the curated, partitioned transactions table by name, partitions recovered first."""
-    tables = write_curated_tables(spark, source_dir)
-    named = register_tables(spark, tables, own_database(tables))
-    return named["transactions"].select(*schemas.CURATED_TRANSACTIONS.fieldNames())
+    return named_tables(spark, source_dir)["transactions"].select(*schemas.CURATED_TRANSACTIONS.fieldNames())
 
 
 def publish_views(spark: SparkSession, database: str) -> dict[str, DataFrame]:
@@ -120,8 +122,7 @@ def row_conservation_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reconcile_report_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare the ledger's money with what the monthly totals report shows, from the named curated tables."""
-    tables = write_curated_tables(spark, source_dir)
-    named = register_tables(spark, tables, own_database(tables))
+    named = named_tables(spark, source_dir)
     return reports.reconciled_totals(named["transactions"], named["accounts"], named["customers"])
 
 

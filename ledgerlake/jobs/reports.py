@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerlake import schemas
 from ledgerlake.functions.text import full_name
+from ledgerlake.jobs.catalog import named_tables
 from ledgerlake.jobs.inputs import curated, raw
 from ledgerlake.operators.aggregates import last_activity, latest_by_code
+from ledgerlake.operators.layout import narrow_to, spread_evenly
 from ledgerlake.plans import duckdb_sql as dq
 from ledgerlake.plans import reports
 from ledgerlake.plans.curation import deduplicated_transactions, latest_accounts
@@ -88,10 +90,13 @@ def report_monthly_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def report_period_totals(spark: SparkSession, source_dir: str, year: int | str = 2017, month: int | str = 4):
-    """Write one period's export report as CSV with a header in at most 10 files; return it read back."""
-    c = curated(spark, source_dir)
+    """Write one period's export report as CSV with a header in at most 10 files; return it read back.
+
+    The report reads the named curated tables, of the transactions only the period's partition.
+    """
+    named = named_tables(spark, source_dir)
     path = new_work_dir(spark, "period-totals")
-    df = reports.period_totals(c.transactions, c.accounts, c.customers, year, month)
+    df = reports.period_totals(named["transactions"], named["accounts"], named["customers"], year, month)
     reports.write_period_csv(df, path, files=10)
     back = read_csv(spark, path, schemas.MONTHLY_EXPORT_FILE, header=True)
     return back.withColumnsRenamed({v: k for k, v in schemas.MONTHLY_EXPORT_HEADERS.items()})
@@ -102,7 +107,7 @@ def coalesce_files(spark: SparkSession, source_dir: str, year: int | str = 2017,
     c = curated(spark, source_dir)
     path = new_work_dir(spark, "period-compact")
     df = reports.period_totals(c.transactions, c.accounts, c.customers, year, month)
-    write_parquet(df.coalesce(10), path)
+    write_parquet(narrow_to(df, 10), path)
     return spark.read.parquet(path)
 
 
@@ -111,7 +116,7 @@ def repartition_count(spark: SparkSession, source_dir: str, n: int = 100) -> Dat
     c = curated(spark, source_dir)
     path = new_work_dir(spark, "export-spread")
     df = reports.monthly_export(c.transactions, c.accounts, c.customers)
-    write_parquet(df.repartition(n), path)
+    write_parquet(spread_evenly(df, n), path)
     return spark.read.parquet(path)
 
 
