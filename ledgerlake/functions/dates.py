@@ -73,6 +73,11 @@ def parse_free_date(c: Column | str) -> Column:
     )
 
 
+def seconds_of(interval: Column) -> Column:
+    """The length of a day-time interval in seconds with its fraction; no time zone is involved."""
+    return interval.cast("interval second").cast("decimal(24,6)")
+
+
 def date_parts(ts: Column | str) -> Column:
     """``[year, month, day]`` of a timestamp as ``array<int>``; NULL for a NULL time."""
     ts = _col(ts)

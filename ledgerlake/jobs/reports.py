@@ -12,9 +12,9 @@ from ledgerlake.jobs.inputs import curated, raw
 from ledgerlake.operators.aggregates import last_activity, latest_by_code
 from ledgerlake.operators.layout import narrow_to, spread_evenly
 from ledgerlake.plans import duckdb_sql as dq
-from ledgerlake.plans import reports
+from ledgerlake.plans import reports, reviews
 from ledgerlake.plans.curation import deduplicated_transactions, latest_accounts
-from ledgerlake.plans.statements import statement_lines
+from ledgerlake.plans.statements import month_balances, statement_lines
 from ledgerlake.session import new_work_dir
 from ledgerlake.sources.sinks import read_csv, write_csv, write_parquet
 
@@ -60,6 +60,24 @@ def account_statement_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return statement_lines(postings, latest_accounts(raw(spark, source_dir, "raw_account")))
 
 
+def account_month_balances(
+    spark: SparkSession, source_dir: str, first_month: str = "2025-07", last_month: str = "2026-06"
+) -> DataFrame:
+    """Closing, lowest and average daily balance per account and month of a span, quiet months included."""
+    return month_balances(account_statement_lines(spark, source_dir), first_month, last_month)
+
+
+def dormant_account_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stretches of a year or more without a posting per account, ended or still running."""
+    postings = deduplicated_transactions(raw(spark, source_dir, "raw_transactions"))
+    return reviews.dormant_periods(postings, latest_accounts(raw(spark, source_dir, "raw_account")))
+
+
+def unusual_debits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Debits far above what their account was debited in the three months before."""
+    return reviews.unusual_debits(deduplicated_transactions(raw(spark, source_dir, "raw_transactions")))
+
+
 def account_month_code_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per account id and month of year, the four code totals before any join."""
     return reports.account_month_totals(curated(spark, source_dir).transactions)

@@ -28,6 +28,16 @@ def repair_quarantined_transactions(spark: SparkSession, source_dir: str) -> Dat
     return upkeep.repair_quarantine(spark, curation.quarantined_rows_path(root), curation.passed_rows_path(root), accounts)
 
 
+def withdraw_landing_files(
+    spark: SparkSession, source_dir: str, files: Sequence[str] = ("transactions.5.csv",)
+) -> DataFrame:
+    """Deduplicate the feed into a table, take the landing files back and return the table."""
+    path, feed = new_work_dir(spark, "withdraw"), raw(spark, source_dir, "raw_transactions")
+    curation.write_transactions_table(upkeep.numbered_copies(feed), path)
+    upkeep.withdraw_files(spark, path, feed, files)
+    return spark.read.schema(schemas.NUMBERED_TRANSACTIONS).parquet(path).drop("file_n")
+
+
 # Expected results as DuckDB SQL over the raw tables.
 KEPT_TRANSACTIONS_SQL = f"""
 WITH {dq.CURATED_TRANSACTIONS},
@@ -60,3 +70,8 @@ SELECT tran_id, acct_id, new_code AS tran_code, ts AS tran_date, tran_amount, sr
        {_reasons('new_code', 'ts')} AS reasons
 FROM mended WHERE len({_reasons('tran_code', dq.ledger_timestamp('tran_date'))}) > 0
 """
+
+REMAINING_TRANSACTIONS_SQL = f"""
+WITH {dq.LATEST_TRANSACTIONS.replace("FROM raw_transactions)", "FROM raw_transactions WHERE src_file <> 'transactions.5.csv')")}
+SELECT * FROM curated_transactions
+"""

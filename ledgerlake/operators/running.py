@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.session import new_work_dir
@@ -20,25 +20,30 @@ def in_slices(df: DataFrame, order: Sequence[str], name: str = "slice") -> DataF
     return df.sparkSession.read.parquet(path)
 
 
-def running_totals(df: DataFrame, group: str, order: Sequence[str], amount: str) -> tuple[DataFrame, DataFrame]:
+def running_totals(df: DataFrame, group: str, order: Sequence[str], amounts: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Running totals in two parts that add up, so that no task holds a whole group.
 
-    The first frame has all rows with ``slice`` and, counted from the start of the
-    group's part of that slice, ``line`` and ``moved`` (the sum of ``amount`` so far). The
-    second has one row per group and slice with the ``lines_before`` it,
-    the sum ``moved_before`` it and the group's ``total``. ``order`` must leave no
-    ties, and ``amount`` must be a decimal for exact sums.
+    The first frame has all rows with their ``slice`` and, counted from the start of the
+    group's part of that slice, ``line`` and per amount ``{amount}_moved``, its sum so far. The
+    second has one row per group and slice with the ``lines_before`` it and per amount the sum
+    ``{amount}_before`` it and the group's ``{amount}_total``. ``order`` must leave no
+    ties, and amounts must be whole numbers or decimals for exact sums.
     """
     sliced = in_slices(df, [group, *order])
     so_far = Window.partitionBy(group, "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    rows = sliced.withColumns({"line": F.row_number().over(so_far), "moved": F.sum(amount).over(so_far)})
-    sums = sliced.groupBy(group, "slice").agg(F.count(F.lit(1)).alias("lines"), F.sum(amount).alias("sum"))
+    moved = {f"{a}_moved": F.sum(a).over(so_far) for a in amounts}
+    rows = sliced.withColumns({"line": F.row_number().over(so_far)} | moved)
+    sums = sliced.groupBy(group, "slice").agg(F.count(F.lit(1)).alias("lines"), *[F.sum(a).alias(a) for a in amounts])
     earlier = Window.partitionBy(group).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+
+    def before(name: str) -> Column:
+        return F.coalesce(F.sum(name).over(earlier), F.lit(0))
+
     starts = sums.select(
         group,
         "slice",
-        F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("lines_before"),
-        F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("moved_before"),
-        F.sum("sum").over(Window.partitionBy(group)).alias("total"),
+        before("lines").alias("lines_before"),
+        *[before(a).alias(f"{a}_before") for a in amounts],
+        *[F.sum(a).over(Window.partitionBy(group)).alias(f"{a}_total") for a in amounts],
     )
     return rows, starts

@@ -199,6 +199,35 @@ def merge_landed(landed: DataFrame, path: str) -> list[tuple]:
     return periods
 
 
+def withdraw_files(spark: SparkSession, path: str, raw: DataFrame, files: Sequence[str]) -> list[tuple]:
+    """Undo what landing files put into the table of :func:`merge_landed`; return the periods rewritten.
+
+    ``raw`` is the whole feed with ``src_file``. A posting whose stored copy came from one of
+    ``files`` gets its best copy from the others, or goes. A small table beside the
+    postings remembers all withdrawn files, so a later withdrawal does not bring one back.
+    """
+    journal, done = f"{path.rstrip('/')}-journal", f"{path.rstrip('/')}-withdrawn"
+    finish_changes(spark, journal)
+    withdrawn = {r["src_file"] for r in spark.read.parquet(done).collect()} if exists(spark, done) else set()
+    landed = {r["src_file"] for r in raw.where(F.col("src_file").isin(list(files))).select("src_file").distinct().collect()}
+    if landed <= withdrawn:
+        return []
+    names = spark.createDataFrame([(f,) for f in sorted(landed | withdrawn)], "src_file string")
+    numbers = names.select(source_file_number("src_file").alias("file_n"))
+    stored = spark.read.schema(schemas.NUMBERED_TRANSACTIONS).parquet(path)
+    undone = stored.join(numbers, "file_n", "left_semi").select("tran_id", *PERIOD)
+    others = raw.join(names, "src_file", "left_anti").join(undone, "tran_id", "left_semi")
+    restored = numbered_copies(others).persist()
+    try:
+        periods = periods_of(undone.select(*PERIOD).unionByName(restored.select(*PERIOD)))
+        kept = stored.where(in_periods(periods)).join(numbers, "file_n", "left_anti").select(*stored.columns)
+        postings = [Replace(path, kept.unionByName(restored), PERIOD, periods)] if periods else []
+        change_tables(spark, journal, [*postings, Replace(done, names)])
+    finally:
+        restored.unpersist()
+    return periods
+
+
 TOTALS = {
     schemas.DEBIT: "sum_of_debits",
     schemas.CREDIT: "sum_of_credits",

@@ -7,9 +7,9 @@ import os
 import pytest
 
 from compare import diff, duck
-from ledgerlake.jobs import catalog, checks, columns, curation, reports, upkeep
+from ledgerlake.jobs import catalog, checks, columns, curation, publish, reports, upkeep
 from ledgerlake.plans import reports as report_plans
-from ledgerlake.plans import statements
+from ledgerlake.plans import reviews, statements
 
 CASES = [
     (reports.report_monthly_totals, report_plans.MONTHLY_TOTALS_SQL),
@@ -42,6 +42,11 @@ CASES = [
     (curation.merge_backfill_transactions, curation.MERGED_BACKFILL_SQL),
     (curation.customer_name_history, curation.CUSTOMER_NAME_HISTORY_SQL),
     (reports.account_statement_lines, statements.STATEMENT_LINES_SQL),
+    (reports.account_month_balances, statements.MONTH_BALANCES_SQL),
+    (reports.dormant_account_periods, reviews.DORMANT_PERIODS_SQL),
+    (reports.unusual_debits, reviews.UNUSUAL_DEBITS_SQL),
+    (upkeep.withdraw_landing_files, upkeep.REMAINING_TRANSACTIONS_SQL),
+    (publish.build_clean_ledger, publish.CLEAN_LEDGER_SQL),
     (checks.suspected_double_postings, checks.DOUBLE_POSTINGS_SQL),
     (catalog.reconcile_report_totals, report_plans.RECONCILED_TOTALS_SQL),
     (upkeep.erase_customers, upkeep.KEPT_TRANSACTIONS_SQL),
@@ -123,6 +128,7 @@ ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "report_monthly_balance_movement", "backfill_duplicate_lines", "landing_file_periods",
     "latest_account_snapshot", "customer_monthly_totals",
     "late_postings", "account_posting_gaps", "customer_name_history", "account_statement_lines",
+    "account_month_balances", "dormant_account_periods", "unusual_debits", "withdraw_landing_files", "build_clean_ledger",
     "suspected_double_postings", "reconcile_report_totals", "erase_customers", "repair_quarantined_transactions",
 }]
 
