@@ -77,7 +77,7 @@ def test_withdrawn_files_stay_withdrawn(spark, workdir):
 
     assert upkeep.withdraw_files(spark, path, raw, ["nothing.csv"]) == []
     assert upkeep.withdraw_files(spark, path, raw, ["transactions.2.csv"]) == [] and amounts()[1] == 3.0
-    assert upkeep.withdraw_files(spark, path, raw, ["transactions.3.csv"]) == [(2020, 1), (2020, 2), (2020, 3)]
+    assert upkeep.withdraw_files(spark, path, raw, ["transactions.3.csv"]) == [(2020, 1), (2020, 3)]  # not where file 2 was
     assert amounts() == {1: 1.0, 3: 5.0, 4: 6.0}
     assert upkeep.withdraw_files(spark, path, raw, ["transactions.3.csv"]) == [] and amounts()[1] == 1.0
 
