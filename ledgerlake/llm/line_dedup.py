@@ -6,8 +6,9 @@ case. A key of at least ``min_chars`` characters that occurs in at least
 smallest id. Shorter lines, such as blank ones, always stay.
 
 Only keys' hashes, document ids and line positions are shuffled to find the
-repeats. Counts are combined before the shuffle, and the join that marks the
-lines has no forced strategy, so adaptive execution splits a very frequent line.
+repeats. Counts are combined before the shuffle. The repeated keys are stored before the
+join that marks their lines: both of its sides are then plain shuffles, and adaptive
+execution splits a very frequent line.
 
 Null text counts as one empty line. Rows with the same ``doc_id`` are one
 document for the counts, and each row's own lines are judged.
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.expressions import SPACE_CHARACTERS, ascii_lower
+from ledgerlake.llm.storage import stored
 
 MIN_CHARS = 10
 
@@ -44,7 +46,8 @@ def dropped_positions(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents
         by_doc = keyed.groupBy("k1", "k2", "doc_id").agg(F.lit(1).alias("one"))
         spread = by_doc.groupBy("k1", "k2").agg(F.min("doc_id").alias("first_id"), F.count("one").alias("documents"))
         repeated = spread.where(F.col("documents") >= min_documents)
-    marked = keyed.join(repeated.select("k1", "k2", "first_id"), ["k1", "k2"]).where("doc_id > first_id")
+    repeated = stored(repeated.select("k1", "k2", "first_id"), "repeated-lines")
+    marked = keyed.join(repeated, ["k1", "k2"]).where("doc_id > first_id")
     return marked.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("at")).alias("dropped"))
 
 
@@ -62,16 +65,20 @@ def _without(lines: Column, dropped: Column) -> Column:
     return F.flatten(runs)
 
 
-def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = 2) -> DataFrame:
-    """All documents with ``text`` reduced, plus ``_n_lines`` and ``_n_dropped``; other columns stay as they are."""
-    marks = dropped_positions(docs, min_chars, min_documents).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text_hash"), F.col("dropped").alias("_dropped")
-    )
-    joined = docs.join(marks, (docs["doc_id"] == marks["_id"]) & (F.xxhash64(docs["text"]) == marks["_text_hash"]), "left")
-    lines = F.split(F.coalesce(docs["text"], F.lit("")), "\n")
-    kept = F.when(F.col("_dropped").isNull(), docs["text"]).otherwise(F.array_join(_without(lines, F.col("_dropped")), "\n"))
-    return joined.select(
-        *[kept.alias(c) if c == "text" else docs[c] for c in docs.columns],
-        F.size(lines).cast("long").alias("_n_lines"),
-        F.when(F.col("_dropped").isNull(), F.lit(0)).otherwise(F.size("_dropped")).cast("long").alias("_n_dropped"),
-    )
+def without_repeated_lines(
+    docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = 2, counts: bool = False
+) -> DataFrame:
+    """All documents with ``text`` reduced; other columns stay as they are.
+
+    With ``counts`` the lines before and the lines dropped follow as ``n_lines`` and ``n_dropped``, in place of
+    columns that already have these names.
+    """
+    marks = dropped_positions(docs, min_chars, min_documents).alias("marks")
+    own = docs.alias("own")
+    text, dropped = F.col("own.text"), F.col("marks.dropped")
+    same = (F.col("own.doc_id") == F.col("marks.doc_id")) & (F.xxhash64(text) == F.col("marks.text_hash"))
+    lines = F.split(F.coalesce(text, F.lit("")), "\n")
+    kept = F.when(dropped.isNull(), text).otherwise(F.array_join(_without(lines, dropped), "\n"))
+    added = {"n_lines": F.size(lines), "n_dropped": F.when(dropped.isNull(), 0).otherwise(F.size(dropped))} if counts else {}
+    columns = [kept.alias(c) if c == "text" else F.col(f"own.`{c}`") for c in docs.columns if c not in added]
+    return own.join(marks, same, "left").select(*columns, *[n.cast("long").alias(name) for name, n in added.items()])

@@ -22,6 +22,10 @@ the first of an entry is compared with the others, then a few more of them with
 those not yet in the same component, until no entry spans two components that could
 still link. Equal sets are one node throughout, so copies cost nothing.
 
+Before texts are compared, pairs are checked by small vectors that count each set's
+shingles per range of hash values: the smaller count of every range, added up, is the most that
+two sets can share. Only pairs that could still link bring their texts together.
+
 Null texts and texts without words have an empty set and link with nothing.
 """
 
@@ -38,7 +42,7 @@ from pyspark.sql import Window
 
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.hashing import HashedWords, mixed, shingles
-from ledgerlake.llm.storage import stored
+from ledgerlake.llm.storage import stored, stored_for_now
 from ledgerlake.llm.words import text_slices
 
 SLICE_BYTES = 1_000_000
@@ -151,6 +155,49 @@ def shared_entries(docs: DataFrame) -> DataFrame:
     return shared.where("lo < hi").select("entry", "node", "size", "before").distinct()
 
 
+def range_counts(own: np.ndarray) -> bytes:
+    """How many of the sorted shingle hashes lie in each of 2**k equal ranges, about two in each; at most 255 are counted."""
+    bits = max(4, len(own).bit_length() - 1)
+    counts = np.bincount((own >> np.uint64(64 - bits)).astype("int64"), minlength=1 << bits)
+    return np.minimum(counts, 255).astype("uint8").tobytes()
+
+
+def may_link(one: bytes, other: bytes, sizes: int) -> bool:
+    """Whether sets with these :func:`range_counts` and sum of sizes can share four ninths of that sum."""
+    x, y = sorted((np.frombuffer(v, "uint8") for v in (one, other)), key=len)
+    if max(x.max(), y.max()) == 255:
+        return True  # ranges that hold more than was counted
+    x, y = x.astype("int64"), y.reshape(len(x), -1).sum(axis=1, dtype="int64")
+    return 9 * int(np.minimum(x, y).sum()) >= 4 * sizes
+
+
+def compared_texts(texts: DataFrame) -> DataFrame:
+    """Add ``size`` and ``ranges``, the :func:`range_counts` of its set, to rows of ``node`` and ``text``."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, SLICE_BYTES):
+            own = _texts(batch)
+            sizes, ranges = pa.array([len(s) for s in own], pa.int32()), pa.array([range_counts(s) for s in own], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns, sizes, ranges], ["node", "text", "size", "ranges"])
+
+    return texts.select("node", "text").mapInArrow(counted, "node long, text string, size int, ranges binary")
+
+
+def close_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs of nodes (``a``, ``b``) that may link by their range counts."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = (batch.column(c).to_pylist() for c in ("a_ranges", "b_ranges", "sizes"))
+            close = [may_link(*row) for row in zip(*columns, strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
+
+    left = texts.select(F.col("node").alias("a"), F.col("ranges").alias("a_ranges"), F.col("size").alias("a_size"))
+    right = texts.select(F.col("node").alias("b"), F.col("ranges").alias("b_ranges"), F.col("size").alias("b_size"))
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", "a_ranges", "b_ranges", (F.col("a_size") + F.col("b_size")).alias("sizes"))
+    return both.mapInArrow(check, "a long, b long")
+
+
 def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs of nodes (``a``, ``b``) whose texts are similar enough, compared exactly."""
 
@@ -187,9 +234,9 @@ def node_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """(``node``, ``component``) of all sets that link with a different set."""
     place = F.row_number().over(Window.partitionBy("entry").orderBy("before", "node"))
     entries = stored(shared_entries(docs).withColumn("place", place), "shared-entries")
-    waiting = stored(still_open(entries, None), "waiting-entries")
+    waiting, forget = stored_for_now(still_open(entries, None), "waiting-entries")
     firsts = sets.join(waiting.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    texts = stored(docs.select("doc_id", "text").join(firsts, "doc_id").select("node", "text"), "compared-texts")
+    texts = stored(compared_texts(docs.select("doc_id", "text").join(firsts, "doc_id")), "compared-texts")
     groups = None
     done, more = 0, 1
     while waiting.take(1):
@@ -205,13 +252,17 @@ def node_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
             .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
             .distinct()
         )
-        found = stored(linked(pairs, texts), "links")
+        close, forget_close = stored_for_now(close_pairs(pairs, texts), "close-pairs")
+        found = stored(linked(close, texts), "links")
+        forget_close()
         if found.take(1):
             known = found if groups is None else found.union(groups.select("node", "component"))
             groups = stored(connected_components(known), "groups")
         done, more = done + more, more * 4
         rest = waiting.where(F.col("place") > done).drop("component")
-        waiting = stored(still_open(rest, groups), "waiting-entries")
+        finished = forget
+        waiting, forget = stored_for_now(still_open(rest, groups), "waiting-entries")
+        finished()
     return groups if groups is not None else entries.select("node", F.col("node").alias("component")).limit(0)
 
 

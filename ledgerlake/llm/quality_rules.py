@@ -22,8 +22,7 @@ from ledgerlake.llm.expressions import SPACE, let, words_of
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW = 8
-# A word that comes at least five times in a row.
-STUTTER = r"(?<!\S)(\S++)(?:\s+\1(?!\S)){4,}"
+STUTTER = 5  # equal words in a row
 
 
 @dataclass(frozen=True)
@@ -34,12 +33,27 @@ class Rule:
     rejects: Callable[[Column, Column], Column]
 
 
+def stutters(text: Column) -> Column:
+    """How often a word comes at least ``STUTTER`` times in a row."""
+
+    def runs(words: Column) -> Column:
+        def reaches(word: Column, i: Column) -> Column:
+            same = F.lit(True)
+            for back in range(STUTTER - 1, 0, -1):  # the nearest word is compared first
+                same = F.when(F.coalesce(F.get(words, i - back) == word, F.lit(False)), same).otherwise(F.lit(False))
+            return same & ~F.coalesce(F.get(words, i - STUTTER) == word, F.lit(False))
+
+        return F.size(F.filter(words, reaches))
+
+    return let(words_of(text), runs)
+
+
 # Shares are per word, so they hold for a text of any length.
 RULES: tuple[Rule, ...] = (
     Rule("symbols", lambda text, m: m["n_symbols"] * 10 > m["n_words"]),
     Rule("repeated_lines", lambda text, m: m["n_dup_lines"] * 10 > m["n_lines"] * 6),
     Rule("word_length", lambda text, m: (m["word_chars"] < m["n_words"] * 2) | (m["word_chars"] > m["n_words"] * 15)),
-    Rule("stuttering", lambda text, m: F.regexp_count(text, F.lit(STUTTER)) * 20 > m["n_words"]),
+    Rule("stuttering", lambda text, m: stutters(text) * 20 > m["n_words"]),
     Rule("exclamations", lambda text, m: F.regexp_count(text, F.lit("!")) * 10 > m["n_words"]),
     Rule("capitals", lambda text, m: F.regexp_count(text, F.lit(r"\p{Lu}")) * 10 > m["word_chars"] * 3),
     Rule("few_letters", lambda text, m: F.regexp_count(text, F.lit(r"\p{L}")) * 10 < m["word_chars"] * 6),
@@ -76,8 +90,16 @@ def _repeated_words(words: Column) -> Column:
     return F.when(count < WINDOW + 1, F.lit(0)).otherwise(let(windows, repeated))
 
 
-def text_measures(text: Column) -> Column:
-    """Struct of counts over the whole text: words, their characters, symbols, lines, repeated lines and words."""
+def repeated_words(text: Column) -> Column:
+    """Words of a text inside windows of eight words that occur at least twice in it."""
+    return let(words_of(text), _repeated_words)
+
+
+def text_measures(text: Column, repeats: bool = True) -> Column:
+    """Struct of counts over the whole text: words, their characters, symbols, lines, repeated lines and words.
+
+    Without ``repeats`` the costly count of repeated words is left out.
+    """
     whole = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
 
@@ -89,14 +111,18 @@ def text_measures(text: Column) -> Column:
                 F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
                 F.regexp_count(whole, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
                 (F.size(spoken) - F.size(F.array_distinct(spoken))).cast("long").alias("n_dup_lines"),
-                _repeated_words(words).cast("long").alias("n_repeat_words"),
                 F.size(spoken).cast("long").alias("n_lines"),
+                *([_repeated_words(words).cast("long").alias("n_repeat_words")] if repeats else []),
             ),
         )
 
     return let(words_of(text), measured)
 
 
+# In a cascade that only filters, repeated passages are one more rule, measured when its turn comes.
+PASSAGES = Rule("repeated_passages", lambda text, m: repeated_words(text) * 100 > m["n_words"] * MAX_REPEATED_PERCENT)
+
+
 def base_failed(m: Column) -> Column:
     """Too short, or mostly made of repeated passages."""
     return (m["n_words"] < MIN_WORDS) | (m["n_repeat_words"] * 100 > m["n_words"] * MAX_REPEATED_PERCENT)
@@ -133,11 +159,11 @@ def ordered_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: i
 
 
 def passes(text: Column, measures: Column, rules: Sequence[Rule]) -> Column:
-    """True when neither the base limits nor any rule rejects; evaluation stops at the first rejection."""
+    """True when no rule rejects; evaluation stops at the first rejection."""
     verdict = F.lit(True)
     for rule in reversed(rules):
         verdict = F.when(rule.rejects(F.coalesce(text, F.lit("")), measures), F.lit(False)).otherwise(verdict)
-    return F.when(base_failed(measures), F.lit(False)).otherwise(verdict)
+    return verdict
 
 
 def judged(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
@@ -148,11 +174,14 @@ def judged(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
         "doc_id",
         *[m[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         base_failed(m).alias("base_failed"),
-        passes(F.col("text"), m, order).alias("kept"),
+        F.when(base_failed(m), F.lit(False)).otherwise(passes(F.col("text"), m, order)).alias("kept"),
     )
 
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
-    """The documents that pass, with all their columns."""
-    order = ordered_rules(docs) if rules is None else rules
-    return docs.where(let(text_measures(F.col("text")), lambda m: passes(F.col("text"), m, order)))
+    """The documents that :func:`judged` keeps, with all their columns; short ones are dropped by their words alone."""
+    rules = [*RULES, PASSAGES] if rules is None else [*rules, PASSAGES]
+    order = ordered_rules(docs, rules)
+    text = F.col("text")
+    passed = let(text_measures(text, repeats=False), lambda m: passes(text, m, order))
+    return docs.where(F.when(F.size(words_of(text)) < MIN_WORDS, F.lit(False)).otherwise(passed))

@@ -76,11 +76,11 @@ def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeated_line_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document how many lines it had, how many repeat an earlier document's, and a digest of the rest."""
-    reduced = line_dedup.without_repeated_lines(documents(spark, sf_dir))
+    reduced = line_dedup.without_repeated_lines(documents(spark, sf_dir), counts=True)
     return reduced.select(
         "doc_id",
-        F.col("_n_lines").alias("n_lines"),
-        F.col("_n_dropped").alias("n_dropped"),
+        "n_lines",
+        "n_dropped",
         F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"),
     )
 

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from ledgerlake.session import new_work_dir
+from ledgerlake.sources.files import remove_own
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once and read back: later steps do not compute it again, and lost executors cost nothing."""
-    path = new_work_dir(df.sparkSession, purpose)
+    return stored_for_now(df, purpose)[0]
+
+
+def stored_for_now(df: DataFrame, purpose: str) -> tuple[DataFrame, Callable[[], None]]:
+    """Like :func:`stored`, with a function that deletes the table once nothing reads it any more."""
+    spark, path = df.sparkSession, new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), lambda: remove_own(spark, path)

@@ -6,10 +6,12 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
     best_fit_packing,
@@ -89,19 +91,53 @@ def test_rule_order_does_not_change_the_verdict(docs, empty):
     assert quality_rules.keep_good(empty).count() == 0
 
 
+def test_filter_keeps_what_the_verdicts_keep(docs):
+    kept = {r.doc_id for r in quality_rules.judged(docs, quality_rules.RULES).where("kept").collect()}
+    assert {r.doc_id for r in quality_rules.keep_good(docs).collect()} == kept
+
+
+def test_stuttering_is_counted_in_texts_of_any_length(spark):
+    texts = ["a b " * 9, "a a a a", "a a a a a", "x a a a a a a b a a a a a", "a  a\na\ta a", None, "same " * 100_000]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    began = time.monotonic()
+    assert dict(frame.select("doc_id", quality_rules.stutters(F.col("text"))).collect()) == dict(enumerate([0, 0, 1, 2, 1, 0, 1]))
+    assert [r.kept for r in quality_rules.judged(frame).where("doc_id = 6").collect()] == [False]
+    assert quality_rules.keep_good(frame).count() == 0
+    assert time.monotonic() - began < 60
+
+
+def test_range_counts_never_rule_out_a_link():
+    rng = np.random.default_rng(3)
+    for size in [4, 30, 500, 5000]:
+        for _ in range(30):
+            own = np.unique(rng.integers(0, 2**63, size, "uint64") * np.uint64(2))
+            larger = rng.integers(size, size * 5 // 4 + 1)
+            other = np.unique(np.concatenate([own[rng.permutation(size)[: size * 9 // 10]], rng.integers(0, 2**63, larger - size * 9 // 10, "uint64")]))
+            both = len(np.intersect1d(own, other))
+            close = ngram_join.may_link(ngram_join.range_counts(own), ngram_join.range_counts(other), len(own) + len(other))
+            assert close or 100 * both < 80 * (len(own) + len(other) - both)
+    far = [np.unique(rng.integers(0, 2**63, 500, "uint64") * np.uint64(2)) for _ in range(2)]
+    assert not ngram_join.may_link(*map(ngram_join.range_counts, far), 1000)
+    crowded = np.arange(2000, dtype="uint64")  # all in one range
+    assert ngram_join.may_link(ngram_join.range_counts(crowded), ngram_join.range_counts(crowded), 4000)
+
+
 def test_lines_repeat_only_in_the_first_document(docs, rows, empty):
     key = lambda line: line.strip(" \t\n\x0b\x0c\r").lower()
     holders = defaultdict(set)
     for doc_id, text, *_ in rows:
         for line in (text or "").split("\n"):
             holders[key(line)].add(doc_id)
-    result = line_dedup.without_repeated_lines(docs)
-    assert result.columns[:4] == docs.columns
+    result = line_dedup.without_repeated_lines(docs, counts=True)
+    assert result.columns == [*docs.columns, "n_lines", "n_dropped"]
+    named = docs.withColumnsRenamed({"lang": "dropped", "component": "n_lines"})  # names that the operator uses too
+    assert line_dedup.without_repeated_lines(named).columns == named.columns
+    assert {r.n_lines for r in line_dedup.without_repeated_lines(named).collect()} == {"x"}
     for r in result.collect():
         text = next(t for i, t, *_ in rows if i == r.doc_id)
         lines = (text or "").split("\n")
         kept = [x for x in lines if len(key(x)) < 10 or len(holders[key(x)]) < 2 or min(holders[key(x)]) == r.doc_id]
-        assert (r.text or "", r._n_lines, r._n_dropped) == ("\n".join(kept), len(lines), len(lines) - len(kept))
+        assert (r.text or "", r.n_lines, r.n_dropped) == ("\n".join(kept), len(lines), len(lines) - len(kept))
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
