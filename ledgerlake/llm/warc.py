@@ -29,6 +29,12 @@ _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd m
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
 _LINK = re.compile(r"<a\s(?:[^>]*?\s)?href\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
 _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+# Encodings of web pages; any other name a page gives is read as UTF-8.
+_ENCODINGS = re.compile(
+    r"(?:utf-?8|utf-?16(?:[lb]e)?|us-ascii|ascii|latin-?1|iso-?8859-\d+|windows-125\d|cp125\d|koi8-[ru]|gb2312|gbk|gb18030"
+    r"|big5|shift[_-]jis|euc-(?:jp|kr)|iso-2022-jp)",
+    re.I,
+)
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 _BLANKS = re.compile(r"[^\S\n]+")
 _BREAKS = re.compile(r" ?\n[ \n]*")
@@ -72,8 +78,9 @@ def _page(named: dict[str, str], payload: bytes) -> str | None:
         except zlib.error:
             return None
     charset = _CHARSET.search(kind) or _CHARSET.search(payload[:1024].decode("latin-1"))
+    known = charset and _ENCODINGS.fullmatch(charset[1])
     try:
-        return payload.decode(charset[1] if charset else "utf-8", "replace")
+        return payload.decode(charset[1] if known else "utf-8", "replace")
     except LookupError:
         return payload.decode("utf-8", "replace")
 
@@ -93,6 +100,7 @@ def _derived(record_id: str, uri: str, date: str, block: bytes) -> Iterator[tupl
         made.append(("conversion", "text/plain", page_text(page) if is_html else page))
     for kind, content, text in made:
         own = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{record_id} {kind}')}>"
+        text = text.encode("utf-8", "replace").decode()  # a page may name half characters
         digest = f"sha256:{hashlib.sha256(text.encode()).hexdigest()}"
         yield kind, own, record_id, uri, date, content, source, digest, text
 

@@ -329,3 +329,14 @@ def test_web_archive_derivatives_refer_to_their_response(spark, workdir):
         assert raw[at : at + 4] == b"\r\n\r\n"
         at += 4
     assert at == len(raw)
+
+
+def test_pages_with_odd_charsets_are_read(spark):
+    names = ["utf-7", "idna", "unicode_escape", "undefined", "nonsense", "windows-1252", "utf-8", "rot13", "iso-8859-99"]
+    page = "caf\u00e9 &#xD800; +2AA- \\ud800".encode()
+    head = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset={}\r\n\r\n"
+    source = [(name, "http://example.com/", None, head.format(name).encode() + page) for name in names] * 2
+    records = warc.derivatives(spark.createDataFrame(source, warc.RESPONSE)).collect()
+    text = {r.refers_to: r.block for r in records if r.warc_type == "conversion"}
+    assert len(records) == 4 * len(names) and text["utf-7"] == text["utf-8"] != text["windows-1252"]
+    assert warc.derivatives(spark.createDataFrame([], warc.RESPONSE)).count() == 0
