@@ -7,10 +7,10 @@ Documents close in the chosen dimensions therefore share a shard.
 
 The medians of all nodes of a level are found together: each pass counts bytes
 per node and bin on the executors and sends at most ``shards * BINS`` sums to
-the driver, then looks again inside the bin that holds the median. Rows equal in
-the dimension stay together unless they weigh more than a small part of a shard;
-then the next tie-breaking column divides them, so even a value that a third of
-all rows share is split to size.
+the driver, then looks again inside the bin that holds the median. A cut passes beside rows
+that are equal in the dimension as long as that moves it by no more than a given
+part of a shard. Otherwise the next tie-breaking column divides them, so even a value
+that a third of all rows share is split to size.
 """
 
 from __future__ import annotations
@@ -22,8 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BINS = 4096
-# Rows that tie stay on one side if they weigh no more than this part of a shard.
-TIE_SHARE = 0.005
 
 
 @dataclass
@@ -78,7 +76,7 @@ class _Search:
         return (self.high - self.low) // BINS + 1
 
 
-def _medians(rows: DataFrame, node: Column, searches: dict[int, _Search], weight: str, breakers: dict, tie: float) -> None:
+def _medians(rows: DataFrame, node: Column, searches: dict[int, _Search], weight: str, breakers: dict, most_off: float) -> None:
     """Narrow every search until its cut is known."""
     while open_ := {k: s for k, s in searches.items() if s.cut is None}:
         bin_ = F.lit(None).cast("long")
@@ -101,7 +99,7 @@ def _medians(rows: DataFrame, node: Column, searches: dict[int, _Search], weight
                 width = s.width()
                 low = s.low + bin_at * width
                 whole_left = s.goal - s.below > w / 2
-                if w <= tie:
+                if min(s.goal - s.below, s.below + w - s.goal) <= most_off:
                     edge = low + width - 1 if whole_left else low
                     s.cut = Cut(s.columns, [*s.bounds, edge], inclusive=whole_left)
                 elif width > 1:
@@ -117,11 +115,17 @@ def _medians(rows: DataFrame, node: Column, searches: dict[int, _Search], weight
 
 
 def shard_expression(
-    rows: DataFrame, shards: int, dimensions: Sequence[str], weight: str, tie_breakers: Sequence[str]
+    rows: DataFrame,
+    shards: int,
+    dimensions: Sequence[str],
+    weight: str,
+    tie_breakers: Sequence[str],
+    tolerance: float = 0.02,
 ) -> Column:
     """The shard (from 0) of a row, as an expression over ``dimensions`` and ``tie_breakers``, all of them integers.
 
-    ``rows`` is read several times: pass a narrow table that is stored. An
+    ``tolerance`` is how far a cut may lie from the exact median to keep equal rows
+    together, as a part of a shard's weight. ``rows`` is read several times: pass a narrow table that is stored. An
     empty table puts everything into shard 0. Nulls are not allowed.
     """
     names = list(dict.fromkeys([*dimensions, *tie_breakers]))
@@ -144,7 +148,7 @@ def shard_expression(
             widest = max(dimensions, key=spread)
             goal = r["w"] * (n.shards // 2) / n.shards
             searches[n.first] = _Search(goal, [widest], r[f"min_{widest}"], r[f"max_{widest}"], [])
-        _medians(rows, at, searches, weight, breakers, TIE_SHARE * whole["w"] / shards)
+        _medians(rows, at, searches, weight, breakers, tolerance * whole["w"] / shards)
         level = [n for n in level if n.first in searches]
         for n in level:
             half = n.shards // 2

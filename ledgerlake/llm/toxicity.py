@@ -35,10 +35,9 @@ _MARKS[list(b"\"'(),.:;!?[]")] = True
 
 @dataclass(frozen=True)
 class Training:
-    """``max_rows`` bounds the labelled sample, ``max_voters`` the voters and the classifier's terms."""
+    """``max_rows`` bounds the labelled sample."""
 
     max_rows: int = 5000
-    max_voters: int = 400
     iterations: int = 30
 
 
@@ -82,8 +81,8 @@ class Model:
     bias: float
 
 
-def _voters(sets: list[np.ndarray], toxic: np.ndarray, most: int) -> np.ndarray:
-    """The terms most clearly tied to toxic texts, by a likelihood-ratio test that allows for the number of terms."""
+def _voters(sets: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """All terms clearly tied to toxic texts, by a likelihood-ratio test that allows for the number of terms."""
     every, position = np.unique(np.concatenate(sets), return_inverse=True)
     owner = np.repeat(toxic, [len(s) for s in sets])
     yes, no = (np.bincount(position[owner == k], minlength=len(every)).astype(float) for k in (1, 0))
@@ -91,7 +90,7 @@ def _voters(sets: list[np.ndarray], toxic: np.ndarray, most: int) -> np.ndarray:
     both = yes + no
     gain = 2 * (yes * np.log(np.maximum(yes, 1e-9) / (both * share)) + no * np.log(np.maximum(no, 1e-9) / (both * (1 - share))))
     good = np.flatnonzero((yes > LEAST_RATIO * no * share / (1 - share)) & (gain > 2 * np.log(len(every)) + 8))
-    return np.sort(every[good[np.argsort(-gain[good], kind="stable")[:most]]])
+    return every[good]
 
 
 def _posterior(votes: np.ndarray, iterations: int) -> np.ndarray:
@@ -124,7 +123,7 @@ def trained(sample: DataFrame, settings: Training = Training()) -> Model:
     nothing = Model(np.zeros(0, "uint64"), np.zeros(0), -4.0)
     if not 0 < toxic.sum() < len(toxic):
         return nothing
-    voters = _voters(sets, toxic, settings.max_voters)
+    voters = _voters(sets, toxic)
     if not len(voters):
         return nothing
     votes = np.array([np.isin(voters, s, assume_unique=True) for s in sets], float)

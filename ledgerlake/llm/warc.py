@@ -21,14 +21,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.words import text_slices
+
 RESPONSE = "record_id string, target_uri string, date string, block binary"
 FIELDS = ("warc_type", "record_id", "refers_to", "target_uri", "date", "content_type", "source_digest", "block_digest", "block")
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|title)\b.*?(?:</\1\s*>|\Z)|</?([a-zA-Z][a-zA-Z0-9]*)[^>]*>|<[!?/][^>]*>", re.S | re.I)
+# Every alternative also ends with the page, so broken markup is read once, not once per opening bracket.
+_MARKUP = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|title)\b.*?(?:</\1\s*>|\Z)"
+    r"|</?([a-zA-Z][a-zA-Z0-9]*)[^>]*(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
+    re.S | re.I,
+)
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-_LINK = re.compile(r"<a\s(?:[^>]*?\s)?href\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+_TITLE, _TITLE_END = re.compile(r"<title\b[^>]*(?:>|\Z)", re.I), re.compile("</title", re.I)
+_ANCHOR = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<a(?=\s)([^>]*)", re.S | re.I)
+_HREF = re.compile(r"\shref\s*=\s*", re.I)
+_VALUE = re.compile(r"\"([^\"]*)\"|'([^']*)'|([^\s>\"']+)")
 # Encodings of web pages; any other name a page gives is read as UTF-8.
 _ENCODINGS = re.compile(
     r"(?:utf-?8|utf-?16(?:[lb]e)?|us-ascii|ascii|latin-?1|iso-?8859-\d+|windows-125\d|cp125\d|koi8-[ru]|gb2312|gbk|gb18030"
@@ -46,11 +54,22 @@ def page_text(page: str) -> str:
     return _BREAKS.sub("\n", _BLANKS.sub(" ", html.unescape(bare))).strip()
 
 
+def page_title(page: str) -> str | None:
+    """The text of the page's first title on one line, or None if it has no closed title."""
+    start = _TITLE.search(page)
+    end = start and _TITLE_END.search(page, start.end())
+    return " ".join(html.unescape(page[start.end() : end.start()]).split()) if end else None
+
+
 def page_links(page: str, base: str) -> list[str]:
     """Absolute targets of the page's links, in order, each once; links that are no valid address stay as written."""
     found = {}
-    for m in _LINK.finditer(_HIDDEN.sub("", page)):
-        target = html.unescape(m[1] or m[2] or m[3] or "").strip()
+    for anchor in _ANCHOR.finditer(page):
+        name = _HREF.search(anchor[2] or "")
+        value = name and _VALUE.match(page, anchor.start(2) + name.end())
+        if not value:
+            continue
+        target = html.unescape(value[1] or value[2] or value[3] or "").strip()
         try:
             target = urljoin(base, target)
         except ValueError:
@@ -92,8 +111,8 @@ def _derived(record_id: str, uri: str, date: str, block: bytes) -> Iterator[tupl
     is_html = page is not None and not named.get("content-type", "").lower().startswith("text/plain")
     fields = [f"source-header: {x}" for x in lines]
     if is_html:
-        title = _TITLE.search(page)
-        fields += [f"title: {' '.join(html.unescape(title[1]).split())}"] if title else []
+        title = page_title(page)
+        fields += [f"title: {title}"] if title is not None else []
         fields += [f"outlink: {x}" for x in page_links(page, uri)]
     made = [("metadata", "application/warc-fields", "\r\n".join(fields))]
     if page is not None:
@@ -113,13 +132,11 @@ def derivatives(responses: DataFrame) -> DataFrame:
     """
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                ids, uris, dates = ([x or "" for x in part.column(i).to_pylist()] for i in range(3))
-                blocks = [x or b"" for x in part.column(3).to_pylist()]
-                rows = [r for source in zip(ids, uris, dates, blocks, strict=True) for r in _derived(*source)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*rows, strict=True)], list(FIELDS))
+        for batch in text_slices(batches, column="block"):
+            ids, uris, dates = ([x or "" for x in batch.column(i).to_pylist()] for i in range(3))
+            blocks = [x or b"" for x in batch.column(3).to_pylist()]
+            rows = [r for source in zip(ids, uris, dates, blocks, strict=True) for r in _derived(*source)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*rows, strict=True)], list(FIELDS))
 
     columns = [F.col(c.split()[0]) for c in RESPONSE.split(", ")]
     return responses.select(*columns).mapInArrow(derive, ", ".join(f"{f} string" for f in FIELDS))

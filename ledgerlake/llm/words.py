@@ -11,10 +11,10 @@ import pyarrow.compute as pc
 BATCH_BYTES = 4_000_000
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterator[pa.RecordBatch], most: int = BATCH_BYTES, column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``most`` bytes of text at most, so memory does not follow text length."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         group = np.cumsum(sizes, dtype="int64") // most
         starts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows] if batch.num_rows else [0]
         for start, end in zip(starts, starts[1:], strict=False):

@@ -8,6 +8,7 @@ import random
 import re
 import time
 from collections import Counter, defaultdict
+from html.parser import HTMLParser
 
 import numpy as np
 import pytest
@@ -26,6 +27,7 @@ from ledgerlake.llm import (
     warc,
 )
 from ledgerlake.llm.components import connected_components
+from ledgerlake.llm.labelled import labelled_texts
 from ledgerlake.llm.ranks import numbered
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -340,3 +342,58 @@ def test_pages_with_odd_charsets_are_read(spark):
     text = {r.refers_to: r.block for r in records if r.warc_type == "conversion"}
     assert len(records) == 4 * len(names) and text["utf-7"] == text["utf-8"] != text["windows-1252"]
     assert warc.derivatives(spark.createDataFrame([], warc.RESPONSE)).count() == 0
+
+
+def test_links_and_titles_equal_a_parser(spark):
+    rng = random.Random(8)
+    tags = ['<a href="/p{}">', "<a class=x href='q{}?a=1&amp;b=2'>", "<A HREF = r{} >", '<a name="{}">', '<a title="a{}" href="s">', "<area href=no{}>"]
+    other = ["<!-- <a href=c> -->", "<script>'<a href=d>'</script>", "</a>", "<p>", "text ", "<b>x</b>", "a < b "]
+
+    class Links(HTMLParser):
+        def handle_starttag(self, tag, attributes):
+            if tag == "a" and dict(attributes).get("href"):
+                self.found.setdefault(f"http://example.com/{dict(attributes)['href'].lstrip('/')}")
+
+    for _ in range(200):
+        page = "".join(rng.choice(tags).format(rng.randrange(9)) if rng.random() < 0.4 else rng.choice(other) for _ in range(30))
+        parser = Links()
+        parser.found = {}
+        parser.feed(page)
+        assert warc.page_links(page, "http://example.com/") == list(parser.found), page
+    assert warc.page_title("<p><TITLE lang=en>\n A &lt; B </title><title>C</title>") == "A < B"
+    assert warc.page_title("<title>open") is None and warc.page_title("") is None
+
+
+def test_broken_pages_take_no_longer_than_others():
+    pieces = ["<title>", "<title ", "<a ", "<a href='", "<a href=\"x", "<b", "<!--", "<!", "<script>", "<style ", "</script ", "</title", "<", "&#"]
+    began = time.monotonic()
+    for piece in pieces:
+        page = "start " + piece * 60_000
+        assert warc.page_text(page).startswith("start")
+        warc.page_title(page)
+        warc.page_links(page, "http://example.com/")
+    assert time.monotonic() - began < 30
+
+
+def test_equal_rows_share_a_shard(spark):
+    rng = random.Random(6)
+    groups = [(rng.randrange(2**32), rng.randint(900, 1100)) for _ in range(801)]
+    data = [(3 * i + k, size, crc) for i, (crc, size) in enumerate(groups) for k in range(3)]
+    frame = spark.createDataFrame(data, "doc_id long, size long, crc long")
+    shard = sharding.shard_expression(frame, 24, ["crc", "size"], "size", ["crc", "doc_id"])
+    placed = frame.select("crc", "size", shard.alias("s")).collect()
+    homes, totals = defaultdict(set), Counter()
+    for r in placed:
+        homes[r.crc, r.size].add(r.s)
+        totals[r.s] += r["size"]
+    assert all(len(h) == 1 for h in homes.values())
+    mean = sum(totals.values()) / 24
+    assert len(totals) == 24 and all(abs(t - mean) < 0.04 * mean for t in totals.values())
+
+
+def test_labelled_sample_is_bounded_and_repeatable(spark):
+    docs = spark.createDataFrame([(i, "x" * (i * 10)) for i in range(100)] + [(100, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(101)] + [(200, 1)], "doc_id long, toxic int")
+    take = lambda rows, size: labelled_texts(docs, labels, "toxic", F.lit(True), rows, size).collect()
+    assert len(take(1000, 500)) == 52 and len(take(20, 10_000)) <= 20
+    assert sorted(map(str, take(20, 10_000))) == sorted(map(str, take(20, 10_000)))
