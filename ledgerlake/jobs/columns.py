@@ -76,11 +76,11 @@ def udf_text_date_parts(spark: SparkSession, source_dir: str) -> DataFrame:
     return b.select("src_file", "col3", date_parts(parse_free_date("col3")).alias("parts"))
 
 
-def sink_csv_header(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write customers as CSV with a header and read them back with every value intact."""
+def sink_csv_header(spark: SparkSession, source_dir: str, target_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+    """Write customers as CSV files of bounded size with a header and read them back with every value intact."""
     path = new_work_dir(spark, "customers-csv")
     customers = raw(spark, source_dir, "raw_customer", False)
-    write_csv(customers, path, header=True)
+    write_csv(customers, path, header=True, target_bytes=target_bytes)
     return read_csv(spark, path, schemas.RAW_CUSTOMER, header=True)
 
 

@@ -8,7 +8,7 @@ from ledgerlake.operators.aggregates import (
     split_by_code,
     sum_by_code,
 )
-from ledgerlake.operators.dedupe import first_copy, insert_new_keys, keep_first, latest_copy
+from ledgerlake.operators.dedupe import first_copy, keep_first, latest_copy
 from ledgerlake.operators.layout import (
     cluster_for_write,
     compact_sorted,
@@ -26,7 +26,6 @@ __all__ = [
     "compact_sorted",
     "drop_null_fields",
     "first_copy",
-    "insert_new_keys",
     "keep_first",
     "last_activity",
     "latest_by_code",

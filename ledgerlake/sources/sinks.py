@@ -77,14 +77,19 @@ def write_csv(
     mode: str = "errorifexists",
     header: bool = True,
     compression: str | None = None,
+    target_bytes: int | None = None,
 ) -> None:
     """Write delimited text whose values read back unchanged with :func:`read_csv`.
 
-    A text that looks like the NULL token gets one more backslash in front.
+    A text that looks like the NULL token gets one more backslash in front. Values
+    may span lines, so one task reads a whole file: ``target_bytes`` bounds the files
+    of a large table, at the cost of one pass that measures its lines.
     """
     w = _texts_replaced(df, r"\A(\\+N)\z", r"\\$1").write.mode(mode).options(**EXPORT_CSV_OPTIONS).option("header", str(header).lower())
     if compression:
         w = w.option("compression", compression)
+    if target_bytes:
+        w = w.option("maxRecordsPerFile", str(rows_per_file(df, target_bytes)))
     w.csv(path)
 
 

@@ -9,7 +9,7 @@ import re
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas
-from ledgerlake.plans import generate
+import made_up_ledger as generate
 from ledgerlake.sources.readers import read_raw_csv
 from ledgerlake.sources.sinks import write_named_feed_files
 

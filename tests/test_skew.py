@@ -13,7 +13,8 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.plans import generate, reports
+import made_up_ledger as generate
+from ledgerlake.plans import reports
 
 HOT = 10000
 
