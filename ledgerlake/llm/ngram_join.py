@@ -6,11 +6,13 @@ y that link differ in at most (x + y) / 9 shingles, which gives an exact filter:
 * The universe of shingles is cut into segments. Every differing shingle spoils one
   segment, so among any (x + y) / 9 + 1 segments that a set fills, one has the same
   content in both sets. A set is indexed under that many segment contents.
-* Segments are allotted by cost. Shingles that many documents share, estimated on a
-  sample, are hashed into as many segments as the set's size band has shingles; a set
-  near the upper end of its band is indexed for the next band too. Every other shingle
-  is a segment of its own, and those come first. Both sets of a pair order equal
-  contents alike, so the guarantee holds whatever the estimate says.
+* Segments are allotted by cost, counted over all documents. First every shingle is a
+  segment of its own, and a set lists the first ones in hash order. Entries that few
+  sets list are kept. Sets that meet in a crowded entry are indexed once more, among
+  themselves: shingles that few of them have come first, and only a set without enough
+  of those also uses frequent ones, hashed into as many segments as its size band has
+  shingles. A set near the upper end of its band is indexed for the next band too.
+  Two sets whose first common entry is crowded are both indexed again, so no link is lost.
 * No shingle that a set lists before the first entry it shares with another set is in
   both. Where the shingles after it are too few for a link, the sets are not compared
   under that entry, so documents with only a common passage in common cost little.
@@ -47,9 +49,9 @@ from ledgerlake.llm.words import text_slices
 
 SLICE_BYTES = 1_000_000
 SMALLEST_BAND = 8
-SAMPLE_ROWS = 10_000
-COMMON_IN_SAMPLE = 5
-MOST_COMMON = 200_000
+ENTRIES = "entry long, node long, size int, before int"
+NONE = np.zeros(0, "uint64")
+CROWDED = 16  # sets under one entry from which indexing them again costs less than comparing them
 
 
 def _texts(batch: pa.RecordBatch, column: str = "text") -> list[np.ndarray]:
@@ -62,7 +64,7 @@ def _node(own: np.ndarray) -> int:
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``node``, the hash of the document's set (null for an empty one)."""
+    """``doc_id``, ``n_shingles``, ``text_hash`` and ``node``, the hash of the document's set (null for an empty one)."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):
@@ -70,16 +72,18 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
             nodes = [_node(s) if len(s) else None for s in own]
             counts = pa.array([len(s) for s in own], pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), counts, pa.array(nodes, pa.int64())], ["doc_id", "n_shingles", "node"]
+                [batch.column("doc_id"), counts, batch.column("text_hash"), pa.array(nodes, pa.int64())],
+                ["doc_id", "n_shingles", "text_hash", "node"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, n_shingles long, node long")
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return rows.mapInArrow(sets, "doc_id long, n_shingles long, text_hash long, node long")
 
 
 def index_entries(own: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The entries under which a set of sorted shingle hashes is indexed, and how many shingles it lists before each.
 
-    ``common`` lists very common shingles, sorted.
+    ``common`` lists frequent shingles, sorted: the same ones for every set that has them.
     """
     size = len(own)
     found, before = [np.zeros(0, "uint64")], [np.zeros(0, "int32")]
@@ -111,48 +115,64 @@ def index_entries(own: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.n
     return np.concatenate(found), np.concatenate(before)
 
 
-def common_shingles(docs: DataFrame) -> np.ndarray:
-    """Shingles that several documents of a sample share: expensive index entries, listed up to a fixed number."""
+def first_entries(docs: DataFrame) -> DataFrame:
+    """(``entry``, ``node``, ``size``, ``before``) of every set with single shingles as segments; copies may repeat rows."""
 
-    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # copies within the task
         for batch in text_slices(batches, SLICE_BYTES):
-            own = _texts(batch)
-            if own:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(own).view("int64"))], ["shingle"])
+            listed = []
+            for own in _texts(batch):
+                if len(own) >= 4 and (node := _node(own)) not in seen:
+                    seen.add(node)
+                    listed.append((node, len(own), *index_entries(own, NONE)))
+            yield from _entry_rows(listed)
+
+    return docs.select("text").mapInArrow(entries, ENTRIES)
 
-    share = min(1.0, SAMPLE_ROWS / max(docs.count(), 1))
-    counts = docs.select("text").sample(share, seed=5).mapInArrow(sampled, "shingle long").groupBy("shingle").count()
-    frequent = counts.where(F.col("count") >= COMMON_IN_SAMPLE).orderBy(F.desc("count"), "shingle").limit(MOST_COMMON)
-    return np.sort(frequent.select("shingle").toArrow()["shingle"].to_numpy().view("uint64"))
+
+def _entry_rows(listed: list[tuple[int, int, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    if listed:
+        nodes, sizes, entries, before = zip(*listed, strict=True)
+        times = [len(e) for e in entries]
+        columns = [np.concatenate(entries).view("int64"), np.repeat(np.array(nodes, "int64"), times)]
+        columns += [np.repeat(np.array(sizes, "int32"), times), np.concatenate(before)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["entry", "node", "size", "before"])
+
+
+def shared(entries: DataFrame) -> DataFrame:
+    """The different rows of ``entries`` under which more than one set is listed, with the number of rows as ``sets``.
+
+    ``entries`` is read twice: pass a stored table.
+    """
+    counts = entries.groupBy("entry").agg(F.min("node").alias("lo"), F.max("node").alias("hi"), F.count(F.lit(1)).alias("sets"))
+    several = stored(counts.where("lo < hi").select("entry", "sets"), "entry-counts")
+    return entries.join(several, "entry").distinct()
 
 
-def shared_entries(docs: DataFrame) -> DataFrame:
-    """(``entry``, ``node``, ``size``, ``before``) of all index entries under which more than one set is listed."""
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
+def entries_among(texts: DataFrame) -> DataFrame:
+    """Entries like :func:`first_entries` for rows of ``node`` and ``text``, chosen by how many of these sets have a shingle."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, SLICE_BYTES):
+            own = _texts(batch)
+            if own:
+                nodes = np.repeat(batch.column("node").to_numpy(), [len(s) for s in own])
+                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(np.concatenate(own).view("int64"))], ["node", "shingle"])
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()  # copies within the task
         for batch in text_slices(batches, SLICE_BYTES):
-            keys, before, nodes, sizes = [], [], [], []
-            for own in _texts(batch):
-                if len(own) < 4 or (node := _node(own)) in seen:
-                    continue
-                seen.add(node)
-                entry, earlier = index_entries(own, common.value)
-                keys.append(entry)
-                before.append(earlier)
-                nodes.append(node)
-                sizes.append(len(own))
-            if nodes:
-                times = [len(k) for k in keys]
-                columns = [np.concatenate(keys).view("int64"), np.repeat(np.array(nodes, "int64"), times)]
-                columns += [np.repeat(np.array(sizes, "int32"), times), np.concatenate(before)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["entry", "node", "size", "before"])
-
-    listed = docs.select("text").mapInArrow(entries, "entry long, node long, size int, before int")
-    same = Window.partitionBy("entry")
-    shared = listed.select("*", F.min("node").over(same).alias("lo"), F.max("node").over(same).alias("hi"))
-    return shared.where("lo < hi").select("entry", "node", "size", "before").distinct()
+            listed = []
+            for node, own, frequent in zip(batch.column("node").to_pylist(), _texts(batch), batch.column("frequent"), strict=True):
+                common = np.sort(frequent.values.to_numpy().view("uint64")) if frequent.is_valid else NONE
+                entry, before = index_entries(own, common)
+                listed.append((node, len(own), entry ^ np.uint64(1), before))  # apart from the first entries
+            yield from _entry_rows(listed)
+
+    shingle_rows = texts.select("node", "text").mapInArrow(each, "node long, shingle long")
+    frequent = stored(shingle_rows.groupBy("shingle").count().where(F.col("count") > CROWDED).select("shingle"), "frequent-shingles")
+    per_set = shingle_rows.join(frequent, "shingle").groupBy("node").agg(F.collect_list("shingle").alias("frequent"))
+    return texts.select("node", "text").join(per_set, "node", "left").mapInArrow(entries, ENTRIES)
 
 
 def range_counts(own: np.ndarray) -> bytes:
@@ -172,13 +192,18 @@ def may_link(one: bytes, other: bytes, sizes: int) -> bool:
 
 
 def compared_texts(texts: DataFrame) -> DataFrame:
-    """Add ``size`` and ``ranges``, the :func:`range_counts` of its set, to rows of ``node`` and ``text``."""
+    """Add ``size`` and ``ranges``, the :func:`range_counts` of its set, to rows of ``node`` and ``text``.
+
+    Rows whose text is not the node's are left out: another document may have the same ``doc_id``.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):
             own = _texts(batch)
             sizes, ranges = pa.array([len(s) for s in own], pa.int32()), pa.array([range_counts(s) for s in own], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, sizes, ranges], ["node", "text", "size", "ranges"])
+            counted = pa.RecordBatch.from_arrays([*batch.columns, sizes, ranges], ["node", "text", "size", "ranges"])
+            same = [len(s) > 0 and _node(s) == node for s, node in zip(own, batch.column("node").to_pylist(), strict=True)]
+            yield counted.filter(pa.array(same, pa.bool_()))
 
     return texts.select("node", "text").mapInArrow(counted, "node long, text string, size int, ranges binary")
 
@@ -232,11 +257,19 @@ def still_open(entries: DataFrame, groups: DataFrame | None) -> DataFrame:
 
 def node_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """(``node``, ``component``) of all sets that link with a different set."""
+    listed, forget_listed = stored_for_now(first_entries(docs), "first-entries")
+    first = stored(shared(listed), "shared-entries")
+    forget_listed()
+    few = still_open(first.where(F.col("sets") <= CROWDED), None).select(*first.columns)
+    crowded = first.where(F.col("sets") > CROWDED).select("node").distinct()
+    nodes = few.select("node").union(crowded).distinct()
+    firsts = sets.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    texts = stored(compared_texts(docs.select("doc_id", "text").join(firsts, "doc_id")).dropDuplicates(["node"]), "compared-texts")
+    again, forget_again = stored_for_now(entries_among(texts.join(crowded, "node")), "entries-among-crowded")
     place = F.row_number().over(Window.partitionBy("entry").orderBy("before", "node"))
-    entries = stored(shared_entries(docs).withColumn("place", place), "shared-entries")
+    entries = stored(few.union(shared(again)).drop("sets").withColumn("place", place), "index-entries")
+    forget_again()
     waiting, forget = stored_for_now(still_open(entries, None), "waiting-entries")
-    firsts = sets.join(waiting.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    texts = stored(compared_texts(docs.select("doc_id", "text").join(firsts, "doc_id")), "compared-texts")
     groups = None
     done, more = 0, 1
     while waiting.take(1):
@@ -269,7 +302,8 @@ def node_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
 def components(docs: DataFrame) -> DataFrame:
     """Per document ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links reach from it.
 
-    Rows with the same ``doc_id`` are separate documents that may link with each other.
+    Rows with the same ``doc_id`` are separate documents that may link with each other;
+    ``text_hash``, Spark's ``xxhash64`` of the text, tells them apart.
     """
     sets = stored(shingle_sets(docs), "shingle-sets")
     joined = node_components(docs, sets)
@@ -278,5 +312,5 @@ def components(docs: DataFrame) -> DataFrame:
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     by_node = grouped.join(smallest, "component").select("node", "component_id")
     return sets.join(by_node, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash"
     )

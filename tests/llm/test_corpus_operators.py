@@ -143,9 +143,10 @@ def test_lines_repeat_only_in_the_first_document(docs, rows, empty):
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
-def test_near_duplicate_components_equal_all_pairs(docs, rows, empty):
+def components_by_all_pairs(texts):
+    """(n_shingles, component_id) per document of ``texts``, a dict by doc_id."""
     sets = {}
-    for doc_id, text, *_ in rows:
+    for doc_id, text in texts.items():
         words = WORD.findall((text or "").lower())
         sets[doc_id] = {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
     parent = {i: i for i in sets}
@@ -157,11 +158,41 @@ def test_near_duplicate_components_equal_all_pairs(docs, rows, empty):
         for b in sets:
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 parent[max(root(a), root(b))] = min(root(a), root(b))
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.components(docs).collect()}
-    assert found == {i: (len(s), root(i)) for i, s in sets.items()}
+    return {i: (len(s), root(i)) for i, s in sets.items()}
+
+
+def found_components(docs):
+    return {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.components(docs).collect()}
+
+
+def test_near_duplicate_components_equal_all_pairs(docs, rows, empty):
+    assert found_components(docs) == components_by_all_pairs({doc_id: text for doc_id, text, *_ in rows})
     assert ngram_join.components(empty).count() == 0
 
 
+def test_near_duplicates_among_documents_that_share_passages(spark):
+    rng = random.Random(8)
+    passages = [invented(rng, 60) for _ in range(6)]
+    texts = [f"{passages[i % 2]} {invented(rng, 100)}" for i in range(60)]  # mostly their own text
+    texts += [" ".join(rng.sample(passages, 4)) + f" {i} {i}" for i in range(60)]  # nothing but passages
+    for text in texts[::7]:  # near copies
+        words = text.split()
+        words[rng.randrange(len(words))] = "changed"
+        texts.append(" ".join(words))
+    numbered_texts = dict(enumerate(texts))
+    expected = components_by_all_pairs(numbered_texts)
+    assert 20 < sum(component != i for i, (_, component) in expected.items()) < len(texts) - 50
+    assert found_components(spark.createDataFrame(list(numbered_texts.items()), "doc_id long, text string")) == expected
+
+
+def test_near_duplicates_with_the_same_doc_id_are_judged_apart(spark):
+    rng = random.Random(9)
+    one, other, third = (invented(rng, 80) for _ in range(3))
+    docs = spark.createDataFrame([(1, one), (5, one + " more"), (5, other), (7, third), (8, other)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.component_id) for r in ngram_join.components(docs).collect())
+    assert found == [(1, 1), (5, 1), (5, 5), (7, 7), (8, 5)]
+
+
 @pytest.mark.parametrize("size", [4, 5, 7, 8, 9, 15, 16, 31, 64, 127, 128, 500])
 def test_sets_at_the_similarity_limit_share_an_index_entry(size):
     rng = np.random.default_rng(size)
