@@ -34,9 +34,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates; texts without words all stay."""
-    groups = ngram_join.components(docs)
-    return docs.join(groups.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates; texts without words all stay.
+
+    Rows with the same id and different texts are judged one by one.
+    """
+    later = ngram_join.components(docs).where("component_id <> doc_id").select(F.col("doc_id").alias("id"), "text_hash")
+    same = (docs["doc_id"] == later["id"]) & (F.xxhash64(docs["text"]) == later["text_hash"])
+    return docs.join(later, same, "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
