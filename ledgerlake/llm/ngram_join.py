@@ -6,13 +6,15 @@ y that link differ in at most (x + y) / 9 shingles, which gives an exact filter:
 * The universe of shingles is cut into segments. Every differing shingle spoils one
   segment, so among any (x + y) / 9 + 1 segments that a set fills, one has the same
   content in both sets. A set is indexed under that many segment contents.
-* Segments are allotted by cost, counted over all documents. First every shingle is a
-  segment of its own, and a set lists the first ones in hash order. Entries that few
-  sets list are kept. Sets that meet in a crowded entry are indexed once more, among
-  themselves: shingles that few of them have come first, and only a set without enough
-  of those also uses frequent ones, hashed into as many segments as its size band has
-  shingles. A set near the upper end of its band is indexed for the next band too.
-  Two sets whose first common entry is crowded are both indexed again, so no link is lost.
+* Segments are allotted by cost. Shingles that few sets have are segments of their own
+  and come first. Only a set without enough of those also uses frequent ones, hashed into
+  as many segments as its size band has shingles; a set near the upper end of its band is
+  indexed for the next band too. Both sets of a pair order equal contents alike, so the
+  guarantee holds whichever shingles count as frequent.
+* At first only the most common shingles are known, from a sample. Entries that few sets
+  then list are kept. Sets that meet in a crowded entry are indexed again, among
+  themselves, with all their shingles counted. Two sets whose first common entry is
+  crowded are both indexed again, so no link is lost.
 * No shingle that a set lists before the first entry it shares with another set is in
   both. Where the shingles after it are too few for a link, the sets are not compared
   under that entry, so documents with only a common passage in common cost little.
@@ -51,6 +53,9 @@ SLICE_BYTES = 1_000_000
 SMALLEST_BAND = 8
 ENTRIES = "entry long, node long, size int, before int"
 NONE = np.zeros(0, "uint64")
+SAMPLE_ROWS = 10_000
+COMMON_IN_SAMPLE = 5
+MOST_COMMON = 200_000
 CROWDED = 16  # sets under one entry from which indexing them again costs less than comparing them
 
 
@@ -115,8 +120,24 @@ def index_entries(own: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.n
     return np.concatenate(found), np.concatenate(before)
 
 
+def common_shingles(docs: DataFrame) -> np.ndarray:
+    """Shingles that several documents of a sample share: expensive index entries, listed up to a fixed number."""
+
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, SLICE_BYTES):
+            own = _texts(batch)
+            if own:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(own).view("int64"))], ["shingle"])
+
+    share = min(1.0, SAMPLE_ROWS / max(docs.count(), 1))
+    counts = docs.select("text").sample(share, seed=5).mapInArrow(sampled, "shingle long").groupBy("shingle").count()
+    frequent = counts.where(F.col("count") >= COMMON_IN_SAMPLE).orderBy(F.desc("count"), "shingle").limit(MOST_COMMON)
+    return np.sort(frequent.select("shingle").toArrow()["shingle"].to_numpy().view("uint64"))
+
+
 def first_entries(docs: DataFrame) -> DataFrame:
-    """(``entry``, ``node``, ``size``, ``before``) of every set with single shingles as segments; copies may repeat rows."""
+    """(``entry``, ``node``, ``size``, ``before``) of every set; copies may repeat rows."""
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within the task
@@ -125,7 +146,7 @@ def first_entries(docs: DataFrame) -> DataFrame:
             for own in _texts(batch):
                 if len(own) >= 4 and (node := _node(own)) not in seen:
                     seen.add(node)
-                    listed.append((node, len(own), *index_entries(own, NONE)))
+                    listed.append((node, len(own), *index_entries(own, common.value)))
             yield from _entry_rows(listed)
 
     return docs.select("text").mapInArrow(entries, ENTRIES)
@@ -141,13 +162,10 @@ def _entry_rows(listed: list[tuple[int, int, np.ndarray, np.ndarray]]) -> Iterat
 
 
 def shared(entries: DataFrame) -> DataFrame:
-    """The different rows of ``entries`` under which more than one set is listed, with the number of rows as ``sets``.
-
-    ``entries`` is read twice: pass a stored table.
-    """
-    counts = entries.groupBy("entry").agg(F.min("node").alias("lo"), F.max("node").alias("hi"), F.count(F.lit(1)).alias("sets"))
-    several = stored(counts.where("lo < hi").select("entry", "sets"), "entry-counts")
-    return entries.join(several, "entry").distinct()
+    """The different rows of ``entries`` under which more than one set is listed, with the number of rows as ``sets``."""
+    same = Window.partitionBy("entry")
+    ends = [F.min("node").over(same).alias("lo"), F.max("node").over(same).alias("hi"), F.count(F.lit(1)).over(same).alias("sets")]
+    return entries.select("*", *ends).where("lo < hi").drop("lo", "hi").distinct()
 
 
 def entries_among(texts: DataFrame) -> DataFrame:
@@ -195,15 +213,21 @@ def compared_texts(texts: DataFrame) -> DataFrame:
     """Add ``size`` and ``ranges``, the :func:`range_counts` of its set, to rows of ``node`` and ``text``.
 
     Rows whose text is not the node's are left out: another document may have the same ``doc_id``.
+    So are repeated rows, as far as one task sees them.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in text_slices(batches, SLICE_BYTES):
             own = _texts(batch)
             sizes, ranges = pa.array([len(s) for s in own], pa.int32()), pa.array([range_counts(s) for s in own], pa.binary())
-            counted = pa.RecordBatch.from_arrays([*batch.columns, sizes, ranges], ["node", "text", "size", "ranges"])
-            same = [len(s) > 0 and _node(s) == node for s, node in zip(own, batch.column("node").to_pylist(), strict=True)]
-            yield counted.filter(pa.array(same, pa.bool_()))
+            rows = pa.RecordBatch.from_arrays([*batch.columns, sizes, ranges], ["node", "text", "size", "ranges"])
+            new = []
+            for s, node in zip(own, batch.column("node").to_pylist(), strict=True):
+                new.append(len(s) > 0 and node not in seen and _node(s) == node)
+                if new[-1]:
+                    seen.add(node)
+            yield rows.filter(pa.array(new, pa.bool_()))
 
     return texts.select("node", "text").mapInArrow(counted, "node long, text string, size int, ranges binary")
 
@@ -257,18 +281,16 @@ def still_open(entries: DataFrame, groups: DataFrame | None) -> DataFrame:
 
 def node_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """(``node``, ``component``) of all sets that link with a different set."""
-    listed, forget_listed = stored_for_now(first_entries(docs), "first-entries")
-    first = stored(shared(listed), "shared-entries")
-    forget_listed()
+    first, forget_first = stored_for_now(shared(first_entries(docs)), "shared-entries")
     few = still_open(first.where(F.col("sets") <= CROWDED), None).select(*first.columns)
     crowded = first.where(F.col("sets") > CROWDED).select("node").distinct()
     nodes = few.select("node").union(crowded).distinct()
     firsts = sets.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    texts = stored(compared_texts(docs.select("doc_id", "text").join(firsts, "doc_id")).dropDuplicates(["node"]), "compared-texts")
-    again, forget_again = stored_for_now(entries_among(texts.join(crowded, "node")), "entries-among-crowded")
+    texts = stored(compared_texts(docs.select("doc_id", "text").join(firsts, "doc_id")), "compared-texts")
+    again = entries_among(texts.join(crowded, "node"))
     place = F.row_number().over(Window.partitionBy("entry").orderBy("before", "node"))
     entries = stored(few.union(shared(again)).drop("sets").withColumn("place", place), "index-entries")
-    forget_again()
+    forget_first()
     waiting, forget = stored_for_now(still_open(entries, None), "waiting-entries")
     groups = None
     done, more = 0, 1
