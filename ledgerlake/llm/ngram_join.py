@@ -22,6 +22,10 @@ the first of an entry is compared with the others, then a few more of them with
 those not yet in the same component, until no entry spans two components that could
 still link. Equal sets are one node throughout, so copies cost nothing.
 
+Pairs under an entry are first checked by a sketch of both sets: bits that say whether a
+range of hash values holds an odd number of shingles. Every bit that differs takes a shingle
+that only one of the sets has, so sets with too many differing bits cannot link.
+
 Before texts are compared, pairs are checked by small vectors that count each set's
 shingles per range of hash values: the smaller count of every range, added up, is the most that
 two sets can share. Only pairs that could still link bring their texts together.
@@ -50,6 +54,7 @@ SMALLEST_BAND = 8
 SAMPLE_ROWS = 10_000
 COMMON_IN_SAMPLE = 5
 MOST_COMMON = 200_000
+SKETCH = [f"odd_{i}" for i in range(8)]  # columns of 64 bits
 
 
 def _texts(batch: pa.RecordBatch, column: str = "text") -> list[np.ndarray]:
@@ -173,8 +178,17 @@ def may_link(one: bytes, other: bytes, sizes: int) -> bool:
     return 9 * int(np.minimum(x, y).sum()) >= 4 * sizes
 
 
+def odd_ranges(own: np.ndarray) -> np.ndarray:
+    """The sketch of a set: one bit per range of hash values, set if the range holds an odd number of shingles."""
+    bits = 64 * len(SKETCH)
+    counts = np.bincount((mixed(own) % np.uint64(bits)).astype("int64"), minlength=bits)
+    return np.packbits((counts & 1).astype("uint8")).view("int64")
+
+
 def compared_texts(texts: DataFrame) -> DataFrame:
-    """Add ``size`` and ``ranges``, the :func:`range_counts` of its set, to rows of ``node`` and ``text``.
+    """Add ``size``, ``ranges`` and the sketch of its set to rows of ``node`` and ``text``.
+
+    These are its :func:`range_counts` and :func:`odd_ranges`.
 
     Rows whose text is not the node's are left out: another document may have the same ``doc_id``.
     So are repeated rows, as far as one task sees them.
@@ -185,7 +199,9 @@ def compared_texts(texts: DataFrame) -> DataFrame:
         for batch in text_slices(batches, SLICE_BYTES):
             own = _texts(batch)
             sizes, ranges = pa.array([len(s) for s in own], pa.int32()), pa.array([range_counts(s) for s in own], pa.binary())
-            rows = pa.RecordBatch.from_arrays([*batch.columns, sizes, ranges], ["node", "text", "size", "ranges"])
+            odd = np.array([odd_ranges(s) for s in own], "int64").reshape(len(own), len(SKETCH))
+            columns = [*batch.columns, sizes, ranges, *[pa.array(bits) for bits in odd.T.copy()]]
+            rows = pa.RecordBatch.from_arrays(columns, ["node", "text", "size", "ranges", *SKETCH])
             new = []
             for s, node in zip(own, batch.column("node").to_pylist(), strict=True):
                 new.append(len(s) > 0 and node not in seen and _node(s) == node)
@@ -193,7 +209,8 @@ def compared_texts(texts: DataFrame) -> DataFrame:
                     seen.add(node)
             yield rows.filter(pa.array(new, pa.bool_()))
 
-    return texts.select("node", "text").mapInArrow(counted, "node long, text string, size int, ranges binary")
+    sketch = "".join(f", {c} long" for c in SKETCH)
+    return texts.select("node", "text").mapInArrow(counted, f"node long, text string, size int, ranges binary{sketch}")
 
 
 def close_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -222,8 +239,10 @@ def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 similar.append(100 * both >= 80 * (len(one) + len(other) - both))
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    left = texts.select(F.col("node").alias("a"), "text")
-    right = texts.select(F.col("node").alias("b"), F.col("text").alias("other"))
+    # Late rounds have few pairs, so the other texts are left out before any are moved.
+    needed = texts.join(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi")
+    left = needed.select(F.col("node").alias("a"), "text")
+    right = needed.select(F.col("node").alias("b"), F.col("text").alias("other"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text", "other").mapInArrow(compare, "a long, b long")
 
 
@@ -250,18 +269,23 @@ def node_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
     waiting, forget = stored_for_now(still_open(entries, None), "waiting-entries")
     firsts = sets.join(waiting.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     texts = stored(compared_texts(docs.select("doc_id", "text").join(firsts, "doc_id")), "compared-texts")
+    bare = forget
+    waiting, forget = stored_for_now(waiting.join(texts.select("node", *SKETCH), "node"), "sketched-entries")
+    bare()
+    differing = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"a_{c}"))) for c in SKETCH)
     groups = None
     done, more = 0, 1
     while waiting.take(1):
         # Compare the next few sets of every entry with all later ones that are not yet in their component.
         leaders = waiting.where(F.col("place") <= done + more).select(
-            "entry", F.col("node").alias("a"), *[F.col(c).alias(f"a_{c}") for c in ("size", "before", "place", "component")]
+            "entry", F.col("node").alias("a"), *[F.col(c).alias(f"a_{c}") for c in ("size", "before", "place", "component", *SKETCH)]
         )
         pairs = (
             waiting.join(leaders, "entry")
             .where("place > a_place and component <> a_component")
             .where("5 * least(size, a_size) >= 4 * greatest(size, a_size)")
             .where("9 * least(size - before, a_size - a_before) >= 4 * (size + a_size)")
+            .where(9 * differing <= F.col("size") + F.col("a_size"))
             .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
             .distinct()
         )

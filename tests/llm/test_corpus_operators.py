@@ -108,6 +108,21 @@ def test_stuttering_is_counted_in_texts_of_any_length(spark):
     assert time.monotonic() - began < 60
 
 
+def test_sketches_differ_in_no_more_bits_than_sets_in_shingles():
+    rng = np.random.default_rng(11)
+
+    def differing(one, other):
+        return sum(int(x).bit_count() for x in (ngram_join.odd_ranges(one) ^ ngram_join.odd_ranges(other)).view("uint64"))
+
+    for size in (4, 9, 60, 500, 5000):
+        own = np.unique(rng.integers(0, 1 << 63, size, dtype="uint64"))
+        for changed in (0, 1, size // 9, size // 2):
+            other = np.unique(np.concatenate([own[changed:], rng.integers(0, 1 << 63, changed, dtype="uint64")]))
+            assert differing(own, other) <= len(np.setxor1d(own, other))
+    one, other = (np.unique(rng.integers(0, 1 << 63, 400, dtype="uint64")) for _ in range(2))
+    assert 9 * differing(one, other) > len(one) + len(other)  # cannot link
+
+
 def test_range_counts_never_rule_out_a_link():
     rng = np.random.default_rng(3)
     for size in [4, 30, 500, 5000]:
